@@ -39,8 +39,8 @@ def format_line(label: Column, features: Column, lead: Column | None = None) ->
     return F.when(F.length(pairs) == 0, head).otherwise(F.concat_ws(" ", head, pairs))
 
 
-# A decimal number: optional sign, digits with an optional fraction, optional exponent.
-NUMBER = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+# A decimal number: optional sign, digits, optional fraction.
+NUMBER = r"[+-]?[0-9]+(\.[0-9]+)?"
 LINE_PATTERN = rf"^[01]( [0-9]+:{NUMBER})*$"
 
 
