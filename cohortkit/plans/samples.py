@@ -148,14 +148,14 @@ checked AS (
   FROM parsed WHERE regexp_full_match(t, '[01]( [0-9]+:[+-]?[0-9]+(\.[0-9]+)?)*')),
 pairs AS (
   SELECT line_no, split, CAST(substr(t, 1, 1) AS INTEGER) AS label,
-         list_transform(toks, x -> {'feature_id': CAST(split_part(x, ':', 1) AS INTEGER),
+         list_transform(toks, lambda x: {'feature_id': CAST(split_part(x, ':', 1) AS INTEGER),
                                     'feature_value': CAST(split_part(x, ':', 2) AS DOUBLE)}) AS features
   FROM checked),
 valid AS (
   SELECT * FROM pairs
-  WHERE list_bool_and(list_transform(features, p -> p.feature_id < 3190)) IS NOT FALSE
+  WHERE list_bool_and(list_transform(features, lambda p: p.feature_id < 3190)) IS NOT FALSE
     AND (len(features) <= 1 OR list_bool_and(list_transform(range(2, len(features) + 1),
-            i -> features[i].feature_id > features[i - 1].feature_id))))"""
+            lambda i: features[i].feature_id > features[i - 1].feature_id))))"""
 
 READ_SVMLIGHT_SQL = f"WITH {_VALID} SELECT line_no, split, label, features FROM valid"
 
