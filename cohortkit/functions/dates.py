@@ -14,7 +14,7 @@ def date_text(d: Column) -> Column:
 
 def parse_date(text: Column) -> Column:
     """Parse 'yyyy-MM-dd'; text that does not parse gives null."""
-    return F.try_to_date(text, F.lit(DATE_FORMAT))
+    return F.try_to_date(text, DATE_FORMAT)
 
 
 def shift_days(d: Column, days: int) -> Column:

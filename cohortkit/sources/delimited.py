@@ -84,7 +84,7 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: st
         raw = F.try_element_at(fields, F.lit(i + 1))
         raw = F.when(raw != "", raw)
         if isinstance(f.dataType, T.DateType):
-            typed = F.try_to_date(raw, F.lit("yyyy-MM-dd"))
+            typed = F.try_to_date(raw, "yyyy-MM-dd")
         elif isinstance(f.dataType, T.StringType):
             typed = raw
         else:
