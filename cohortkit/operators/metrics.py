@@ -54,12 +54,13 @@ def roc_points(scored: DataFrame, score: str = "score", label: str = "label") ->
 
 def roc_curve(scored: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
     """threshold, fpr, tpr for every distinct score (collinear points kept)."""
-    totals = scored.agg(
-        F.sum((F.col(label) == 1).cast("double")).alias("p"),
-        F.sum((F.col(label) == 0).cast("double")).alias("n"),
-    ).first()
+    return roc_curve_from_points(roc_points(scored, score, label))
+
+
+def roc_curve_from_points(pts: DataFrame) -> DataFrame:
+    """ROC rates from ``roc_points`` output; the class totals are one small row."""
+    totals = pts.agg(F.sum("pos").alias("p"), F.sum("neg").alias("n")).first()
     p, n = (totals["p"] or 0.0), (totals["n"] or 0.0)
-    pts = roc_points(scored, score, label)
     return pts.select(
         "threshold",
         (F.col("cum_neg") / F.lit(n) if n > 0 else F.lit(None).cast("double")).alias("fpr"),
@@ -87,7 +88,11 @@ def roc_summary(scored: DataFrame, score: str = "score", label: str = "label", c
     """One row: ROC area (as ``roc_auc``), n_test, n_positive, and the accuracy of
     predicting 1 when the score is strictly above ``cut``, all from one pass over the
     score groups."""
-    pts = roc_points(scored, score, label)
+    return roc_summary_from_points(roc_points(scored, score, label), cut)
+
+
+def roc_summary_from_points(pts: DataFrame, cut: float = 0.5) -> DataFrame:
+    """``roc_summary`` computed from ``roc_points`` output."""
     above = F.col("threshold") > F.lit(cut)
     agg = pts.agg(
         F.sum(F.col("neg") * (F.col("cum_pos") - F.col("pos") / 2)).alias("_a"),

@@ -80,9 +80,9 @@ def ensemble_test_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     models, _ = train_ensemble(spark, data_dir, out)
     weights = spark.read.parquet(models)
     test = _test(spark, data_dir)
-    scored = SC.ensemble_score(test, weights, ENSEMBLE_MODELS).checkpoint(eager=True)
-    M.roc_curve(scored).write.mode("overwrite").parquet(f"{out}/roc")
-    return M.roc_summary(scored).select("auc", "n_test", "n_positive")
+    points = M.roc_points(SC.ensemble_score(test, weights, ENSEMBLE_MODELS))
+    M.roc_curve_from_points(points).write.mode("overwrite").parquet(f"{out}/roc")
+    return M.roc_summary_from_points(points).select("auc", "n_test", "n_positive")
 
 
 def svmlight_sgd_single(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,9 +90,10 @@ def svmlight_sgd_single(spark: SparkSession, data_dir: str) -> DataFrame:
     out = job_dir(spark, "svmlight_sgd_single")
     weights = sgd_train(_train(spark, data_dir), eta=0.1, c=0.01)
     weights.write.mode("overwrite").parquet(f"{out}/model")
-    scored = SC.linear_score(_test(spark, data_dir), spark.read.parquet(f"{out}/model")).checkpoint(eager=True)
-    M.roc_curve(scored, "probability").write.mode("overwrite").parquet(f"{out}/roc")
-    return M.roc_summary(scored, "probability").select("auc", "accuracy", "n_test")
+    scored = SC.linear_score(_test(spark, data_dir), spark.read.parquet(f"{out}/model"))
+    points = M.roc_points(scored, "probability")
+    M.roc_curve_from_points(points).write.mode("overwrite").parquet(f"{out}/roc")
+    return M.roc_summary_from_points(points).select("auc", "accuracy", "n_test")
 
 
 def _vectors(spark, data_dir):

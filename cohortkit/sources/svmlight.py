@@ -18,10 +18,11 @@ DEFAULT_WIDTH = 3190
 
 
 def _ascending(ids):
+    """Strictly ascending, in one pass over neighbouring pairs."""
     n = F.size(ids)
-    return F.when(n <= 1, F.lit(True)).otherwise(
-        F.forall(F.sequence(F.lit(1), n - 1), lambda i: ids[i] > ids[i - 1])
-    )
+    k = F.greatest(n - 1, F.lit(0))
+    steps = F.zip_with(F.slice(ids, 2, k), F.slice(ids, 1, k), lambda a, b: a > b)
+    return F.when(n <= 1, F.lit(True)).otherwise(F.forall(steps, lambda ok: ok))
 
 
 def parse_sample_lines(lines: DataFrame, width: int = DEFAULT_WIDTH, text: str = "line") -> DataFrame:
@@ -29,8 +30,10 @@ def parse_sample_lines(lines: DataFrame, width: int = DEFAULT_WIDTH, text: str =
     trimmed = F.rtrim(F.col(text))
     pairs = parse_pairs(F.substring(trimmed, 3, 1 << 30))
     well_formed = F.coalesce(trimmed.rlike(LINE_PATTERN), F.lit(False))
-    parsed = lines.withColumn("_pairs", F.when(well_formed, pairs))
-    ids_col = F.transform(F.col("_pairs"), lambda p: p["feature_id"])
+    parsed = lines.withColumn("_pairs", F.when(well_formed, pairs)).withColumn(
+        "_ids", F.transform(F.col("_pairs"), lambda p: p["feature_id"])
+    )
+    ids_col = F.col("_ids")
     valid = well_formed & F.coalesce(
         F.forall(ids_col, lambda i: i.isNotNull() & (i >= 0) & (i < width)) & _ascending(ids_col),
         F.lit(False),
@@ -40,7 +43,14 @@ def parse_sample_lines(lines: DataFrame, width: int = DEFAULT_WIDTH, text: str =
         valid.alias("valid"),
         F.when(valid, F.substring(trimmed, 1, 1).cast("int")).alias("label"),
         F.when(valid, F.col("_pairs")).alias("features"),
-    ).drop("_pairs")
+    ).drop("_pairs", "_ids")
+
+
+def _rows_where(df: DataFrame, cond, cols: list) -> DataFrame:
+    """Rows of ``df`` meeting ``cond`` as an explode of a 0- or 1-element array: the
+    optimizer cannot push this below the projection that computes ``cond``."""
+    one = F.array(F.struct(*cols))
+    return df.select(F.explode(F.filter(one, lambda _: cond)).alias("r")).select("r.*")
 
 
 def read_svmlight(lines: DataFrame, width: int = DEFAULT_WIDTH, key: str = "line_no"):
@@ -48,9 +58,13 @@ def read_svmlight(lines: DataFrame, width: int = DEFAULT_WIDTH, key: str = "line
 
     Rows repeating a ``key`` are copies and give one row.  Valid samples have
     ``key``, ``split``, ``label`` and ``features``; quarantined lines keep
-    ``key``, ``split`` and the text.
+    ``key``, ``split`` and the text.  The parse runs once per line: each side is
+    selected by ``_rows_where`` rather than a filter.
     """
-    parsed = parse_sample_lines(lines.dropDuplicates([key]), width)
-    good = parsed.where("valid").select(key, "split", F.col("label").cast("int"), "features")
-    bad = parsed.where(~F.col("valid")).select(key, "split", "line")
+    parsed = parse_sample_lines(lines.distinct(), width)
+    valid = F.col("valid")
+    good = _rows_where(
+        parsed, valid, [F.col(key), F.col("split"), F.col("label").cast("int").alias("label"), F.col("features")]
+    )
+    bad = _rows_where(parsed, ~valid, [F.col(key), F.col("split"), F.col("line")])
     return good, bad
