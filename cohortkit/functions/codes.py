@@ -17,6 +17,16 @@ def starts_with(code: Column, prefix: str) -> Column:
     return F.coalesce(code.startswith(prefix), F.lit(False))
 
 
+def has_family(code: Column, families: Sequence[str] = FEATURE_FAMILIES) -> Column:
+    """True when ``code`` starts with one of ``families``; written as ORed prefix
+    tests so that the Parquet reader receives them as pushed filters."""
+    cond = None
+    for fam in families:
+        c = code.startswith(fam)
+        cond = c if cond is None else (cond | c)
+    return cond
+
+
 def family_of(code: Column, families: Sequence[str] = FEATURE_FAMILIES) -> Column:
     """The family prefix a code starts with, or null when it has none."""
     expr = F.lit(None).cast("string")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortkit.functions.codes import FEATURE_FAMILIES, family_of
+from cohortkit.functions.codes import FEATURE_FAMILIES, family_of, has_family
 from cohortkit.operators.cohorts import with_cohort
 
 DEFAULT_COUNTERS = 200
@@ -72,8 +72,7 @@ def frequent_items(df: DataFrame, group: list[str], item: str, k: int = DEFAULT_
 
 def approx_top_codes(events: DataFrame, outcomes: DataFrame, top: int = 5, k: int = DEFAULT_COUNTERS, families=FEATURE_FAMILIES) -> DataFrame:
     """Up to ``top`` codes per (cohort, family) by estimated count, then code."""
-    fam = family_of(F.col("event_id"), families)
-    ev = with_cohort(events.where(fam.isNotNull()).select("patient_id", "event_id"), outcomes).select(
+    ev = with_cohort(events.where(has_family(F.col("event_id"), families)).select("patient_id", "event_id"), outcomes).select(
         "cohort", family_of(F.col("event_id"), families).alias("family"), "event_id"
     )
     est = frequent_items(ev, ["cohort", "family"], "event_id", k)

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortkit.functions.codes import FEATURE_FAMILIES, family_of
+from cohortkit.functions.codes import FEATURE_FAMILIES, family_of, has_family
 
 DECEASED = "deceased"
 ALIVE = "alive"
@@ -191,9 +191,8 @@ def top_codes(events: DataFrame, outcomes: DataFrame, k: int = 5, families=FEATU
     the rank filter becomes a per-partition partial top-k before the final
     window, so neither a hot patient nor a large vocabulary reaches one task.
     """
-    fam = family_of(F.col("event_id"), families)
     per_patient = (
-        events.where(fam.isNotNull())
+        events.where(has_family(F.col("event_id"), families))
         .groupBy("patient_id", "event_id")
         .agg(F.count(F.lit(1)).alias("_n"))
     )

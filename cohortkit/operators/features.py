@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.functions.codes import family_of
+from cohortkit.functions.codes import has_family
 from cohortkit.operators.cohorts import index_dates, with_label
 from cohortkit.operators.ordering import with_ordinal
 from cohortkit.tables import nan_to_null
@@ -75,10 +75,9 @@ def aggregate_by_family(
     """Per (patient, code): sum of values for ``sum_families``, row count for
     ``count_families``; rows without a value and other codes are dropped."""
     families = (*sum_families, *count_families)
-    fam = family_of(F.col("event_id"), families)
-    is_count = family_of(F.col("event_id"), count_families).isNotNull()
+    is_count = has_family(F.col("event_id"), count_families)
     return (
-        windowed.where(F.col("value").isNotNull() & fam.isNotNull())
+        windowed.where(F.col("value").isNotNull() & has_family(F.col("event_id"), families))
         .groupBy("patient_id", "event_id")
         .agg(F.sum("value").alias("_sum"), F.count(F.lit(1)).alias("_n"))
         .select(
@@ -151,8 +150,12 @@ def features_by_family(
 
 
 def count_features(events: DataFrame, outcomes: DataFrame, days: int = OBSERVATION_WINDOW_DAYS):
-    """Counts and their sorted vocabulary: (counts with feature ids, vocabulary)."""
-    counts = aggregate_counts(windowed_events(events, outcomes, days))
+    """Counts and their sorted vocabulary: (counts with feature ids, vocabulary).
+
+    The counts feed the vocabulary, the per-feature maxima and the rows, so they
+    are checkpointed once (far smaller than the event log) instead of being
+    recomputed from the events three times."""
+    counts = aggregate_counts(windowed_events(events, outcomes, days)).checkpoint(eager=True)
     vocab = vocabulary_sorted(counts)
     encoded = counts.join(vocab, "event_id").select("patient_id", "feature_id", "n_events")
     return encoded, vocab
