@@ -10,6 +10,8 @@ from cohortkit.functions.svmlight import format_line
 from cohortkit.operators import cohorts as C
 from cohortkit.operators import features as FT
 from cohortkit.operators import sampling as S
+from cohortkit.sources import delimited as IO
+from cohortkit.workspace import job_dir, save_and_reload
 
 
 def _ev(spark, data_dir):
@@ -37,8 +39,12 @@ def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def index_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per patient: 30 days before death if deceased, else the last event date."""
-    return C.index_dates(*_ev(spark, data_dir))
+    """Per patient: 30 days before death if deceased, else the last event date; also
+    written as a headed 'patient_id,indx_date' file."""
+    out = job_dir(spark, "index_dates")
+    index = save_and_reload(C.index_dates(*_ev(spark, data_dir)), f"{out}/table")
+    IO.write_index_dates(index, f"{out}/index_dates")
+    return index
 
 
 def align_to_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,8 +54,11 @@ def align_to_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def observation_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events 0 to 2000 days before the index date."""
-    return FT.windowed_events(*_ev(spark, data_dir))
+    """Events 0 to 2000 days before the index date; also written as a headed file."""
+    out = job_dir(spark, "observation_window")
+    windowed = save_and_reload(FT.windowed_events(*_ev(spark, data_dir)), f"{out}/table")
+    IO.write_csv(windowed, f"{out}/windowed_events")
+    return windowed
 
 
 def union_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,8 +82,12 @@ def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_by_max(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encoded family features divided by each feature's maximum."""
-    return FT.normalize_by_max(encode_features(spark, data_dir))
+    """Encoded family features divided by each feature's maximum; also written as a
+    headed file."""
+    out = job_dir(spark, "normalize_by_max")
+    scaled = save_and_reload(FT.normalize_by_max(encode_features(spark, data_dir)), f"{out}/table")
+    IO.write_csv(scaled, f"{out}/features")
+    return scaled
 
 
 def features_by_family(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,18 +117,35 @@ def write_svmlight_lines(vectors: DataFrame) -> DataFrame:
 
 
 def write_svmlight(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Family features of each patient formatted as SVMLight lines."""
-    return write_svmlight_lines(sparse_vectors(spark, data_dir))
+    """Family features of each patient formatted as SVMLight lines, written as a
+    label-line file and an id-line file, patients ascending."""
+    out = job_dir(spark, "write_svmlight")
+    lines = save_and_reload(write_svmlight_lines(sparse_vectors(spark, data_dir)), f"{out}/table")
+    IO.write_text_lines(lines, f"{out}/features.train", ["patient_id"], "line")
+    IO.write_text_lines(lines, f"{out}/features.deliverable", ["patient_id"], "id_line")
+    return lines
 
 
 def aggregate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per patient and code in the window, the number of valued rows."""
-    return FT.aggregate_counts(FT.windowed_events(*_ev(spark, data_dir)))
+    """Per patient and code in the window, the number of valued rows; stored ordered
+    by patient and code."""
+    out = job_dir(spark, "aggregate_counts")
+    counts = FT.aggregate_counts(FT.windowed_events(*_ev(spark, data_dir)))
+    return save_and_reload(counts.orderBy("patient_id", "event_id"), out)
 
 
 def vocabulary_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """In-window codes numbered from 0 in ascending code order."""
-    return FT.vocabulary_sorted(aggregate_counts(spark, data_dir))
+    """In-window codes numbered from 0 in ascending code order; stored as
+    space-separated 'id code' lines."""
+    out = job_dir(spark, "vocabulary_sorted")
+    counts = FT.aggregate_counts(FT.windowed_events(*_ev(spark, data_dir)))
+    vocab = save_and_reload(FT.vocabulary_sorted(counts), f"{out}/table")
+    IO.write_text_lines(
+        vocab.select("feature_id", F.concat_ws(" ", "feature_id", "event_id").alias("line")),
+        f"{out}/vocabulary",
+        ["feature_id"],
+    )
+    return vocab
 
 
 def features_by_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,15 +154,30 @@ def features_by_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def labelled_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per patient, label and sorted count-feature pairs."""
-    return FT.sparse_vectors(features_by_count(spark, data_dir))
+    """Per patient, label and sorted count-feature pairs; stored as 'label id:value'
+    lines, patients ascending."""
+    out = job_dir(spark, "labelled_samples")
+    samples = save_and_reload(FT.sparse_vectors(features_by_count(spark, data_dir)), f"{out}/table")
+    IO.write_text_lines(
+        samples.select("patient_id", format_line(F.col("label"), F.col("features")).alias("line")),
+        f"{out}/samples",
+        ["patient_id"],
+    )
+    return samples
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keyed 80/20 split of the labelled patients (seed 6505)."""
-    return S.train_test_split(labelled_samples(spark, data_dir).select("patient_id")).select(
-        "patient_id", "split"
+    """Keyed 80/20 split of the labelled patients (seed 6505); the labelled sample
+    lines are written to a train and a test folder."""
+    out = job_dir(spark, "train_test_split")
+    samples = FT.sparse_vectors(features_by_count(spark, data_dir))
+    lines = samples.select(
+        "patient_id", format_line(F.col("label"), F.col("features")).alias("line")
     )
+    split = save_and_reload(S.train_test_split(lines), f"{out}/table")
+    for name in ("train", "test"):
+        IO.write_text_lines(split.where(F.col("split") == name), f"{out}/{name}", ["patient_id"])
+    return split.select("patient_id", "split")
 
 
 def ordered_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,9 +191,12 @@ def ordered_export(spark: SparkSession, data_dir: str) -> DataFrame:
         & ~F.isnan("value")
     ).select("patient_id", "event_id", "days_before", "value", "label")
     ranked = with_ordinal(rows, ["patient_id", "event_id", "days_before", "value"], "_pos")
-    return ranked.select(
+    ordered = ranked.select(
         (F.col("_pos") + 1).alias("position"), "patient_id", "event_id", "days_before", "value", "label"
     )
+    out = job_dir(spark, "ordered_export")
+    IO.write_csv(ordered.orderBy("position"), out)
+    return ordered
 
 
 def kfold_assign(spark: SparkSession, data_dir: str) -> DataFrame:

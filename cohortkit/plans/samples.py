@@ -24,8 +24,12 @@ def valid_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_svmlight(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid sample lines as label and sparse pairs, one row per line number."""
-    return valid_samples(spark, data_dir)
+    """Valid sample lines as label and sparse pairs, one row per line number; invalid
+    lines are written to a quarantine table with their line number and text."""
+    out = job_dir(spark, "read_svmlight")
+    good, bad = parse_lines(tables.sample_lines(spark, data_dir), DEFAULT_WIDTH)
+    bad.write.mode("overwrite").parquet(f"{out}/quarantine")
+    return good
 
 
 def svmlight_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,10 +51,14 @@ def ensemble_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sgd_ensemble_train(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-pass SGD logistic members (step 0.1, penalty 0.01), one per ensemble member."""
+    """One-pass SGD logistic members (step 0.1, penalty 0.01), one per ensemble member,
+    saved as a table partitioned by model."""
+    out = job_dir(spark, "sgd_ensemble_train")
     train = _train(spark, data_dir)
     members = S.ensemble_samples(train, ENSEMBLE_MODELS, ENSEMBLE_RATIO)
-    return sgd_train(train, eta=0.1, c=0.01, memberships=members)
+    weights = sgd_train(train, eta=0.1, c=0.01, memberships=members)
+    weights.write.mode("overwrite").partitionBy("model_id").parquet(out)
+    return spark.read.parquet(out).select(F.col("model_id").cast("int"), "feature_id", "weight")
 
 
 def train_ensemble(spark: SparkSession, data_dir: str, out_dir: str, eta: float = 0.01, c: float = 0.0):

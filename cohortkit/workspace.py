@@ -30,3 +30,10 @@ def shared_root(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, job: str, run: str | None = None) -> str:
     """A fresh folder for one run of ``job`` under the shared root."""
     return f"{shared_root(spark)}/cohortkit/{job}/{run or uuid.uuid4().hex}"
+
+
+def save_and_reload(df, path: str):
+    """Write ``df`` as Parquet at ``path`` (replacing it) and return the table read
+    back, so later outputs reuse the stored rows instead of recomputing them."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
