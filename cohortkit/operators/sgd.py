@@ -10,10 +10,15 @@ where k is the number of pairs (by default; ``penalty="l2"`` uses
 ``- eta * C * w_f`` instead).  Label-only samples change nothing.
 
 The pass is sequential, so a model's samples are cut into shards of
-contiguous sample keys, at most ``lines_per_shard`` keys wide; each shard is
-trained by one pandas task and the shard weights of a model are averaged,
-absent weights counting 0 (parallel SGD, Zinkevich et al. 2010).  When a
-model's samples fit one shard the result is exactly the sequential rule.
+contiguous sample keys, at most ``lines_per_shard`` keys wide, and no task
+ever holds more than one shard of one model.  Two modes:
+
+* ``exact`` (default): shards are visited in key order, one Spark job per
+  shard, and each model's weights (bounded by the feature width) are carried
+  from one shard to the next, which is exactly the sequential rule at any size;
+* ``averaged``: all shards train in parallel from zero and a model's shard
+  weights are averaged, absent weights counting 0 (parallel SGD, Zinkevich et
+  al. 2010); one job, equal to ``exact`` when a model fits one shard.
 """
 
 from __future__ import annotations
@@ -24,6 +29,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortkit.workspace import job_dir
+
 DEFAULT_LINES_PER_SHARD = 2_000_000
 
 _SHARD_SCHEMA = T.StructType(
@@ -43,15 +50,22 @@ def _sigmoid(z: float) -> float:
     return e / (1.0 + e)
 
 
-def _train_shard(eta: float, c: float, penalty: str, key: str):
+def _train_shard(eta: float, c: float, penalty: str, key: str, start: dict | None = None):
+    """Group function: one pass over a (model, shard) group sorted by ``key``,
+    starting from ``start[model_id]`` = (feature ids, weights) when given."""
+
     def train(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(key, kind="stable")
-        width = 0
+        model = int(pdf["model_id"].iloc[0])
+        ids0, w0 = (start or {}).get(model, (np.zeros(0, dtype=np.int64), np.zeros(0)))
+        width = int(ids0.max()) + 1 if len(ids0) else 0
         for feats in pdf["features"]:
             if feats is not None and len(feats):
                 width = max(width, int(max(p["feature_id"] for p in feats)) + 1)
         w = np.zeros(width)
         active = np.zeros(width, dtype=bool)
+        w[ids0] = w0
+        active[ids0] = True
         for y, feats in zip(pdf["label"].to_numpy(), pdf["features"]):
             if feats is None or len(feats) == 0:
                 continue
@@ -85,6 +99,7 @@ def sgd_train(
     key: str = "line_no",
     penalty: str = "abs",
     lines_per_shard: int = DEFAULT_LINES_PER_SHARD,
+    mode: str = "exact",
 ) -> DataFrame:
     """Train one model per ``model_id`` of ``memberships`` (or a single model 0).
 
@@ -92,17 +107,56 @@ def sgd_train(
     ``model_id`` and ``key``.  Returns model_id, feature_id, weight for every
     feature active in at least one of the model's samples.
     """
+    data = _shard_rows(samples, memberships, key, lines_per_shard)
+    if mode == "averaged":
+        return _train_averaged(data, eta, c, penalty, key)
+    if mode != "exact":
+        raise ValueError(f"unknown mode: {mode}")
+    return _train_chained(data, eta, c, penalty, key)
+
+
+def _train_chained(data: DataFrame, eta: float, c: float, penalty: str, key: str) -> DataFrame:
+    """Shards in key order, each model's weights carried from shard to shard.
+
+    The rows are written once partitioned by shard, so each shard's job reads
+    only its own files; the carried weights are bounded by the feature width."""
+    spark = data.sparkSession
+    path = job_dir(spark, "sgd_shards")
+    data.write.partitionBy("shard").parquet(path)
+    staged = spark.read.parquet(path)
+    shards = [r[0] for r in staged.select("shard").distinct().orderBy("shard").collect()]
+    carried: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+    for shard in shards:
+        out = (
+            staged.where(F.col("shard") == shard)
+            .groupBy("model_id", "shard")
+            .applyInPandas(_train_shard(eta, c, penalty, key, dict(carried)), _SHARD_SCHEMA)
+            .toPandas()
+        )
+        for model, g in out.groupby("model_id"):
+            carried[int(model)] = (g["feature_id"].to_numpy(np.int64), g["weight"].to_numpy(np.float64))
+    rows = [
+        (m, int(f), float(w)) for m, (ids, ws) in sorted(carried.items()) for f, w in zip(ids, ws)
+    ]
+    schema = "model_id int, feature_id int, weight double"
+    return spark.createDataFrame(rows, schema)
+
+
+def _shard_rows(samples, memberships, key, lines_per_shard) -> DataFrame:
     if memberships is None:
         data = samples.withColumn("model_id", F.lit(0))
     else:
         data = memberships.join(samples, key)
-    data = data.select(
+    return data.select(
         F.col("model_id").cast("int"),
         (F.col(key) / F.lit(lines_per_shard)).cast("long").alias("shard"),
         key,
         "label",
         "features",
     )
+
+
+def _train_averaged(data: DataFrame, eta: float, c: float, penalty: str, key: str) -> DataFrame:
     shards = data.groupBy("model_id", "shard").applyInPandas(
         _train_shard(eta, c, penalty, key), _SHARD_SCHEMA
     )

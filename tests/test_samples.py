@@ -86,16 +86,21 @@ def test_fixture_weights(spark):
     assert w == {0: 0.024208, 1: -0.05125, 2: -0.026333}
 
 
-def test_sharded_sgd_averages_shards(spark):
+def test_sharded_sgd_modes(spark):
     from cohortkit.operators.sgd import sgd_train
 
-    rows = [(i, i % 2, [(i % 3, 1.0)]) for i in range(40)]
+    rows = [(i, i % 2, [(i % 3, 1.0), (3 + i % 5, 0.5)]) for i in range(40)]
     df = spark.createDataFrame(rows, "line_no long, label int, features array<struct<feature_id:int,feature_value:double>>")
-    one = {r.feature_id: r.weight for r in sgd_train(df, 0.1, 0.0).collect()}
-    halves = {r.feature_id: r.weight for r in sgd_train(df, 0.1, 0.0, lines_per_shard=20).collect()}
-    a = _sequential_sgd([r for r in rows if r[0] < 20], 0.1, 0.0)
-    b = _sequential_sgd([r for r in rows if r[0] >= 20], 0.1, 0.0)
-    assert one == pytest.approx(_sequential_sgd(rows, 0.1, 0.0))
+    whole = _sequential_sgd(rows, 0.1, 0.01)
+    one = {r.feature_id: r.weight for r in sgd_train(df, 0.1, 0.01).collect()}
+    chained = {r.feature_id: r.weight for r in sgd_train(df, 0.1, 0.01, lines_per_shard=7).collect()}
+    halves = {
+        r.feature_id: r.weight for r in sgd_train(df, 0.1, 0.01, lines_per_shard=20, mode="averaged").collect()
+    }
+    a = _sequential_sgd([r for r in rows if r[0] < 20], 0.1, 0.01)
+    b = _sequential_sgd([r for r in rows if r[0] >= 20], 0.1, 0.01)
+    assert one == pytest.approx(whole)
+    assert chained == pytest.approx(whole)
     assert halves == pytest.approx({f: (a.get(f, 0) + b.get(f, 0)) / 2 for f in set(a) | set(b)})
 
 
