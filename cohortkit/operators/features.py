@@ -178,3 +178,23 @@ def sparse_vectors(features: DataFrame) -> DataFrame:
 def patient_labels(features: DataFrame) -> DataFrame:
     """One 0/1 label per patient that has features."""
     return features.select("patient_id", "label").distinct()
+
+
+def feature_statistics(encoded: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Per feature: patients having it, deceased patients among them, the maximum
+    value (the scaling divisor) and the mean scaled value (null when the maximum
+    is 0).  One map-side partial aggregation per feature."""
+    labelled = with_label(encoded, outcomes)
+    stats = labelled.groupBy("feature_id").agg(
+        F.count(F.lit(1)).alias("n_patients"),
+        F.sum("label").cast("bigint").alias("n_deceased"),
+        F.max("value").alias("max_value"),
+        F.avg("value").alias("_mean"),
+    )
+    return stats.select(
+        "feature_id",
+        "n_patients",
+        "n_deceased",
+        "max_value",
+        F.when(F.col("max_value") != 0, F.col("_mean") / F.col("max_value")).alias("mean_feature_value"),
+    )

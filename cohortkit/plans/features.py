@@ -96,6 +96,12 @@ def features_by_family(spark: SparkSession, data_dir: str) -> DataFrame:
     return FT.features_by_family(ev, out, tables.feature_map(spark, data_dir))
 
 
+def feature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coverage of each family feature: patients, deceased patients, scaling maximum
+    and mean scaled value."""
+    return FT.feature_statistics(encode_features(spark, data_dir), tables.outcomes(spark, data_dir))
+
+
 def patient_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """One label per patient that has family features."""
     return FT.patient_labels(features_by_family(spark, data_dir))
@@ -277,6 +283,12 @@ AGGREGATE_BY_FAMILY_SQL = f"WITH {_FAMILY} SELECT * FROM agg"
 ENCODE_FEATURES_SQL = f"WITH {_FAMILY} SELECT * FROM enc"
 NORMALIZE_BY_MAX_SQL = f"WITH {_FAMILY} SELECT * FROM scaled"
 FEATURES_BY_FAMILY_SQL = f"WITH {_FAMILY} SELECT * FROM feats"
+FEATURE_STATISTICS_SQL = f"""WITH {_FAMILY}
+SELECT e.feature_id, count(*) AS n_patients,
+       CAST(sum(CASE WHEN f.patient_id IS NULL THEN 0 ELSE 1 END) AS BIGINT) AS n_deceased,
+       max(e.value) AS max_value,
+       CASE WHEN max(e.value) <> 0 THEN avg(e.value) / max(e.value) END AS mean_feature_value
+FROM enc e LEFT JOIN first_out f USING (patient_id) GROUP BY e.feature_id"""
 PATIENT_LABELS_SQL = f"WITH {_FAMILY} SELECT DISTINCT patient_id, label FROM feats"
 SPARSE_VECTORS_SQL = f"""WITH {_FAMILY}
 SELECT patient_id, label,
