@@ -43,13 +43,22 @@ CSV_OPTIONS = {
     "dateFormat": "yyyy-MM-dd",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "multiLine": "true",
 }
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType, columns: list[str] | None = None) -> DataFrame:
-    """Headed CSV with a fixed schema and an optional column subset."""
-    df = spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    columns: list[str] | None = None,
+    multi_line: bool = False,
+) -> DataFrame:
+    """Headed CSV with a fixed schema and an optional column subset.
+
+    ``multi_line`` allows quoted fields with line breaks, at the price of reading
+    each file in one task; leave it off for files without such fields."""
+    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", str(multi_line).lower())
+    df = reader.schema(schema).csv(path)
     return df.select(*columns) if columns else df
 
 
@@ -59,10 +68,12 @@ def write_csv(df: DataFrame, path: str, header: list[str] | None = None, sep: st
     out.write.mode("overwrite").options(**CSV_OPTIONS).option("sep", sep).csv(path)
 
 
-def read_events_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_events_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Headed event files: codes stay text, ``timestamp`` becomes ``event_date``, NaN
     values become null."""
-    df = read_csv(spark, path, EVENT_CSV_SCHEMA).withColumnRenamed("timestamp", "event_date")
+    df = read_csv(spark, path, EVENT_CSV_SCHEMA, multi_line=multi_line).withColumnRenamed(
+        "timestamp", "event_date"
+    )
     return df.select("patient_id", "event_id", "event_description", "event_date", nan_to_null("value"))
 
 
