@@ -43,12 +43,10 @@ def cohort_statistics_report(spark: SparkSession, data_dir: str) -> DataFrame:
     IO.write_csv(C.encounter_count_stats(profile), f"{out}/encounter_count")
     IO.write_csv(C.record_length_stats(profile), f"{out}/record_length")
     top = C.top_codes(spark.table("events"), spark.table("mortality"))
-    for cohort in (C.DECEASED, C.ALIVE):
-        for fam in ("DIAG", "DRUG", "LAB"):
-            IO.write_csv(
-                top.where((F.col("cohort") == cohort) & (F.col("family") == fam)).orderBy("rank"),
-                f"{out}/top_codes/{cohort}_{fam.lower()}",
-            )
+    # one folder per (cohort, family), written by a single job
+    top.repartition(1).sortWithinPartitions("cohort", "family", "rank").write.mode("overwrite").options(
+        **IO.CSV_OPTIONS
+    ).partitionBy("cohort", "family").csv(f"{out}/top_codes")
     return C.cohort_statistics(profile)
 
 
@@ -141,12 +139,11 @@ def _cv_samples(spark, data_dir):
     return ML.to_vectors(vectors, width).checkpoint(eager=True)
 
 
-def _holdout_rounds(samples: DataFrame, assignment: DataFrame, round_col: str, is_test) -> DataFrame:
-    rounds = [r[0] for r in assignment.select(round_col).distinct().orderBy(round_col).collect()]
+def _holdout_rounds(samples: DataFrame, rounds: list[tuple[int, DataFrame]], round_col: str) -> DataFrame:
+    """For each (round, held-out patient ids): fit logistic regression on the other
+    samples, predict the held-out ones, and report n_test, accuracy and AUC."""
     results = None
-    for r in rounds:
-        part = assignment.where(F.col(round_col) == r)
-        test_ids = part.where(is_test).select("patient_id")
+    for r, test_ids in rounds:
         train = samples.join(test_ids, "patient_id", "left_anti")
         test = samples.join(test_ids, "patient_id", "left_semi")
         pred = ML.predict_labels(ML.fit_logistic_regression(train), test, "patient_id")
@@ -155,23 +152,23 @@ def _holdout_rounds(samples: DataFrame, assignment: DataFrame, round_col: str, i
     return results.select(round_col, "n_test", "accuracy", "auc")
 
 
-def cv_kfold(spark: SparkSession, data_dir: str) -> DataFrame:
+def cv_kfold(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Hold-out accuracy and hard-label AUC of logistic regression per contiguous fold."""
     samples = _cv_samples(spark, data_dir)
-    folds = S.kfold_assign(samples.select("patient_id"), 5).withColumn("_k", F.col("fold"))
-    rows = None
-    for f in range(5):
-        a = folds.withColumn("round", F.lit(f)).withColumn("_t", F.col("fold") == f)
-        rows = a if rows is None else rows.unionByName(a)
-    res = _holdout_rounds(samples, rows, "round", F.col("_t"))
-    return res.select(F.col("round").alias("fold"), "n_test", "accuracy", "auc")
+    folds = S.kfold_assign(samples.select("patient_id"), k).checkpoint(eager=True)
+    rounds = [(f, folds.where(F.col("fold") == f).select("patient_id")) for f in range(k)]
+    return _holdout_rounds(samples, rounds, "fold")
 
 
-def cv_shuffle(spark: SparkSession, data_dir: str) -> DataFrame:
+def cv_shuffle(spark: SparkSession, data_dir: str, n_splits: int = 5) -> DataFrame:
     """Hold-out accuracy and hard-label AUC of logistic regression per random split."""
     samples = _cv_samples(spark, data_dir)
-    splits = S.shuffle_splits(samples.select("patient_id"), 5, 0.2, 0)
-    return _holdout_rounds(samples, splits, "iteration", F.col("split") == "test")
+    splits = S.shuffle_splits(samples.select("patient_id"), n_splits, 0.2, 0).checkpoint(eager=True)
+    rounds = [
+        (i, splits.where((F.col("iteration") == i) & (F.col("split") == "test")).select("patient_id"))
+        for i in range(n_splits)
+    ]
+    return _holdout_rounds(samples, rounds, "iteration")
 
 
 def cross_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,3 +91,18 @@ def test_approx_patients_per_code(spark, duck):
             assert got[code] == n
         else:
             assert abs(got[code] - n) <= 0.05 * n
+
+
+def test_cv_kfold_laws(spark):
+    from cohortkit.plans import features as PF
+
+    path = os.path.join(data_root(), "sf0.01")
+    rows = PR.cv_kfold(spark, path).collect()
+    n = PF.patient_labels(spark, path).count()
+    assert sorted(r.fold for r in rows) == [0, 1, 2, 3, 4]
+    assert sum(r.n_test for r in rows) == n
+    sizes = sorted((r.fold, r.n_test) for r in rows)
+    assert [s for _, s in sizes] == sorted([s for _, s in sizes], reverse=True)
+    for r in rows:
+        assert 0 <= r.accuracy <= 1
+        assert r.auc is None or 0 <= r.auc <= 1
