@@ -42,6 +42,8 @@ def format_line(label: Column, features: Column, lead: Column | None = None) ->
 # A decimal number: optional sign, digits, optional fraction.
 NUMBER = r"[+-]?[0-9]+(\.[0-9]+)?"
 LINE_PATTERN = rf"^[01]( [0-9]+:{NUMBER})*$"
+# The same, led by a decimal sample id (for example a patient id).
+ID_LINE_PATTERN = rf"^[0-9]+ [01]( [0-9]+:{NUMBER})*$"
 
 
 def parse_pairs(body: Column) -> Column:

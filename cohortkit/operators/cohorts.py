@@ -64,6 +64,12 @@ def alive_events(events: DataFrame, outcomes: DataFrame) -> DataFrame:
     return events.join(ids, "patient_id", "left_anti")
 
 
+def union_cohorts(deceased: DataFrame, alive: DataFrame, label: str = "label") -> DataFrame:
+    """Bag union of the two cohorts' rows with a 0/1 cohort label; nothing is
+    removed or merged, so repeated rows stay repeated."""
+    return deceased.withColumn(label, F.lit(1)).unionByName(alive.withColumn(label, F.lit(0)))
+
+
 def label_events(events: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Each event with its patient's earliest outcome date and a 0/1 deceased label."""
     first = first_outcomes(outcomes).withColumn("_dead", F.lit(1))

@@ -32,6 +32,22 @@ FEATURE_MAP_CSV_SCHEMA = T.StructType(
     [T.StructField("idx", T.IntegerType()), T.StructField("event_id", T.StringType())]
 )
 
+ADMISSION_CSV_SCHEMA = T.StructType(
+    [
+        T.StructField("SUBJECT_ID", T.LongType()),
+        T.StructField("HADM_ID", T.LongType()),
+        T.StructField("ADMITTIME", T.TimestampNTZType()),
+    ]
+)
+
+DIAGNOSIS_CSV_SCHEMA = T.StructType(
+    [T.StructField("HADM_ID", T.LongType()), T.StructField("ICD9_CODE", T.StringType())]
+)
+
+MORTALITY_CSV_SCHEMA = T.StructType(
+    [T.StructField("SUBJECT_ID", T.LongType()), T.StructField("MORTALITY", T.IntegerType())]
+)
+
 # Options shared by writer and reader so that text survives a round trip:
 # quoted fields, doubled quotes, no whitespace trimming, empty field = null.
 CSV_OPTIONS = {
@@ -77,6 +93,24 @@ def read_events_csv(spark: SparkSession, path: str, multi_line: bool = False) ->
     return df.select("patient_id", "event_id", "event_description", "event_date", nan_to_null("value"))
 
 
+def read_admissions_csv(spark: SparkSession, path: str, schema: T.StructType = ADMISSION_CSV_SCHEMA) -> DataFrame:
+    """Headed admission files, renamed to subject_id, hadm_id, admit_time (only the
+    columns named in ``schema`` are read; pass a longer schema for more)."""
+    df = read_csv(spark, path, schema)
+    return df.select([F.col(c).alias(c.lower()) for c in df.columns]).withColumnRenamed("admittime", "admit_time")
+
+
+def read_diagnoses_csv(spark: SparkSession, path: str, schema: T.StructType = DIAGNOSIS_CSV_SCHEMA) -> DataFrame:
+    """Headed diagnosis files; codes stay text so leading zeros survive."""
+    df = read_csv(spark, path, schema)
+    return df.select([F.col(c).alias(c.lower()) for c in df.columns])
+
+
+def read_mortality_csv(spark: SparkSession, path: str) -> DataFrame:
+    df = read_csv(spark, path, MORTALITY_CSV_SCHEMA)
+    return df.select(F.col("SUBJECT_ID").alias("subject_id"), F.col("MORTALITY").alias("mortality"))
+
+
 def read_outcomes_csv(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, OUTCOME_CSV_SCHEMA).withColumnRenamed("timestamp", "outcome_date")
 

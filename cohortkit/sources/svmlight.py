@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.functions.svmlight import LINE_PATTERN, parse_pairs
+from cohortkit.functions.svmlight import ID_LINE_PATTERN, LINE_PATTERN, parse_pairs
 
 DEFAULT_WIDTH = 3190
 
@@ -25,11 +25,20 @@ def _ascending(ids):
     return F.when(n <= 1, F.lit(True)).otherwise(F.forall(steps, lambda ok: ok))
 
 
-def parse_sample_lines(lines: DataFrame, width: int = DEFAULT_WIDTH, text: str = "line") -> DataFrame:
-    """Add ``valid``, ``label`` and ``features`` to every row of ``lines``."""
-    trimmed = F.rtrim(F.col(text))
+def parse_sample_lines(
+    lines: DataFrame, width: int = DEFAULT_WIDTH, text: str = "line", leading_id: bool = False
+) -> DataFrame:
+    """Add ``valid``, ``label`` and ``features`` to every row of ``lines`` (and
+    ``sample_id`` when each line is led by an id)."""
+    raw = F.rtrim(F.col(text))
+    if leading_id:
+        sample_id = F.substring_index(raw, " ", 1)
+        trimmed = F.substring(raw, F.length(sample_id) + 2, 1 << 30)
+        well_formed = F.coalesce(raw.rlike(ID_LINE_PATTERN), F.lit(False))
+    else:
+        trimmed = raw
+        well_formed = F.coalesce(raw.rlike(LINE_PATTERN), F.lit(False))
     pairs = parse_pairs(F.substring(trimmed, 3, 1 << 30))
-    well_formed = F.coalesce(trimmed.rlike(LINE_PATTERN), F.lit(False))
     parsed = lines.withColumn("_pairs", F.when(well_formed, pairs)).withColumn(
         "_ids", F.transform(F.col("_pairs"), lambda p: p["feature_id"])
     )
@@ -38,8 +47,10 @@ def parse_sample_lines(lines: DataFrame, width: int = DEFAULT_WIDTH, text: str =
         F.forall(ids_col, lambda i: i.isNotNull() & (i >= 0) & (i < width)) & _ascending(ids_col),
         F.lit(False),
     )
+    extra = [F.when(valid, F.substring_index(raw, " ", 1).try_cast("long")).alias("sample_id")] if leading_id else []
     return parsed.select(
         "*",
+        *extra,
         valid.alias("valid"),
         F.when(valid, F.substring(trimmed, 1, 1).cast("int")).alias("label"),
         F.when(valid, F.col("_pairs")).alias("features"),

@@ -116,3 +116,18 @@ def test_classifiers_beat_majority_floor(spark):
         assert r.accuracy >= share - 0.02
         for v in (r.accuracy, r.precision, r.recall, r.f1):
             assert 0 <= v <= 1
+
+
+def test_id_led_lines_and_union(spark):
+    from cohortkit.sources.svmlight import parse_sample_lines
+
+    # made-up lines for the test, one malformed
+    df = spark.createDataFrame(
+        [("42 1 0:1.000000 2:0.500000",), ("7 0",), ("1 0:0.5",)], "line string"
+    )
+    rows = {r.line: r for r in parse_sample_lines(df, leading_id=True).collect()}
+    ok = rows["42 1 0:1.000000 2:0.500000"]
+    assert (ok.valid, ok.sample_id, ok.label) == (True, 42, 1)
+    assert [(p.feature_id, p.feature_value) for p in ok.features] == [(0, 1.0), (2, 0.5)]
+    assert (rows["7 0"].valid, rows["7 0"].sample_id, rows["7 0"].features) == (True, 7, [])
+    assert rows["1 0:0.5"].valid is False

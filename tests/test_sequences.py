@@ -57,3 +57,14 @@ def test_multi_hot_and_padding_round_trip(spark):
         assert r["padded"][: r["length"]] == [[r["subject_id"]]] * r["length"]
         assert all(v == [] for v in r["padded"][r["length"]:])
     assert sorted({r["batch_id"] for r in out}) == [0, 1, 2]
+
+
+def test_signal_shapes(spark):
+    from cohortkit.operators.signals import read_signals
+
+    cols = ", ".join(f"x{i} float" for i in range(1, 4))
+    df = spark.createDataFrame([("s1", "train", 2, 1.0, 2.0, 3.0)], f"segment_id string, split string, y int, {cols}")
+    assert read_signals(df, 3).first().signal == [1.0, 2.0, 3.0]
+    assert read_signals(df, 3, shape="row").first().signal == [[1.0, 2.0, 3.0]]
+    assert read_signals(df, 3, shape="column").first().signal == [[1.0], [2.0], [3.0]]
+    assert read_signals(df, 3).first().label == 1
