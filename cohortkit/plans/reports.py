@@ -18,7 +18,7 @@ from cohortkit.plans.cohorts import COHORT_STATISTICS_SQL
 from cohortkit.plans.features import _COUNTS, _FAMILY, _PAIR_TEXT, INDEX_DATES_SQL
 from cohortkit.sources import catalog
 from cohortkit.sources import delimited as IO
-from cohortkit.workspace import job_dir
+from cohortkit.workspace import job_dir, save_and_reload
 
 
 def _ev(spark, data_dir):
@@ -57,7 +57,7 @@ def mortality_feature_export(spark: SparkSession, data_dir: str) -> DataFrame:
     ev, o = _ev(spark, data_dir)
     index = C.index_dates(ev, o).checkpoint(eager=True)
     IO.write_index_dates(index, f"{out}/index_dates")
-    windowed = FT.observation_window(FT.align_to_index(ev, index))
+    windowed = save_and_reload(FT.observation_window(FT.align_to_index(ev, index)), f"{out}/windowed")
     IO.write_csv(windowed.select("patient_id", "event_id", "value"), f"{out}/windowed_events")
     encoded = FT.encode_features(FT.aggregate_by_family(windowed), tables.feature_map(spark, data_dir))
     scaled = FT.normalize_by_max(encoded).where(F.col("feature_value").isNotNull()).checkpoint(eager=True)
