@@ -6,9 +6,8 @@ All sources of a job are unioned into one stream of tagged rows, so a single
 1. appends its raw rows to stores partitioned by a hash bucket of the entity
    (patient or subject), written under the batch id so replays replace them;
 2. collects the entities the batch touched;
-3. recomputes those entities from their full history in the stores (the
-   semi-join on (bucket, id) lets dynamic partition pruning skip other
-   buckets); and
+3. recomputes those entities from their full history in the stores, reading
+   only the store partitions of the touched buckets; and
 4. upserts the recomputed rows, or deletion markers for entities left with
    nothing, into a versioned keyed table.
 
@@ -62,9 +61,12 @@ def _store(batch: DataFrame, kind: str, schema: T.StructType, key: str, path: st
 
 
 def _history(spark: SparkSession, path: str, schema: T.StructType, keys: DataFrame, key: str) -> DataFrame:
+    """All stored rows of the touched keys.  The touched bucket numbers (at most
+    ``BUCKETS``) prune the store's partitions before the semi-join on the key."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    stored = spark.read.parquet(path)
+    buckets = [r[0] for r in keys.select("bucket").distinct().collect()]
+    stored = spark.read.parquet(path).where(F.col("bucket").isin(buckets))
     return stored.join(keys, ["bucket", key], "left_semi").select(*schema.fieldNames())
 
 
