@@ -22,10 +22,10 @@ ROWS_PER_TRAINING_PARTITION = 4096
 def score_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the small signal network, save its parameter table, load it back and
     score every segment with the NumPy forward pass."""
-    data, scaler = PG._prepared(spark, data_dir)
-    layers = PG._layers(data)
+    data, scaler = PG.prepared_signals(spark, data_dir)
+    layers = PG.network_layers(data)
     model = ML.fit_mlp(data.where(F.col("split") == "train"), layers, max_iter=100)
-    table = PG._layer_table(spark, model.weights.toArray(), layers, scaler)
+    table = PG.layer_table(spark, model.weights.toArray(), layers, scaler)
     out = job_dir(spark, "score_signals")
     table.write.mode("overwrite").parquet(out)
     params = N.load_params(spark.read.parquet(out))

@@ -93,10 +93,10 @@ def test_numpy_mlp_matches_mllib(spark):
     from cohortkit.plans import signals as PG
 
     path = os.path.join(data_root(), "sf0.01")
-    data, scaler = PG._prepared(spark, path)
-    layers = PG._layers(data)
+    data, scaler = PG.prepared_signals(spark, path)
+    layers = PG.network_layers(data)
     model = ML.fit_mlp(data.where("split = 'train'"), layers, max_iter=20)
-    params = N.rows_to_params(PG._layer_table(spark, model.weights.toArray(), layers, scaler).collect())
+    params = N.rows_to_params(PG.layer_table(spark, model.weights.toArray(), layers, scaler).collect())
     rows = model.transform(data).select("signal", vector_to_array("probability").alias("p")).limit(40).collect()
     x = np.array([r.signal for r in rows], dtype=np.float64)
     mine = N._softmax(N.signal_logits(x, params, "mlp_sigmoid"))
