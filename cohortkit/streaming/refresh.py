@@ -24,7 +24,14 @@ from pyspark.sql import types as T
 from cohortkit.operators import cohorts as C
 from cohortkit.operators import features as FT
 from cohortkit.operators import sequences as Q
-from cohortkit.streaming.common import KeyedLog, path_exists, read_stream, run_available
+from cohortkit.streaming.common import (
+    COMPACT_EVERY,
+    KeyedLog,
+    compact_now,
+    path_exists,
+    read_stream,
+    run_available,
+)
 from cohortkit.streaming.ingest import EVENT_SCHEMA
 from cohortkit.streaming.upserts import OUTCOME_SCHEMA
 
@@ -93,6 +100,7 @@ def refresh_family_features(
     feature_map: DataFrame,
     out_dir: str,
     max_files_per_trigger: int | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> KeyedLog:
     """Keep per-patient unscaled family features current; read them with
     ``current_family_features``."""
@@ -126,6 +134,8 @@ def refresh_family_features(
         ).select("patient_id", "label", "features")
         gone = touched.select("patient_id").join(per_patient.select("patient_id"), "patient_id", "left_anti")
         table.upsert(per_patient, batch_id, gone)
+        if compact_now(batch_id, compact_every):
+            table.compact(spark, FEATURE_ROW_SCHEMA)
         touched.unpersist()
         batch.unpersist()
 
@@ -193,6 +203,7 @@ def refresh_visit_sequences(
     vocabulary: DataFrame,
     out_dir: str,
     max_files_per_trigger: int | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> KeyedLog:
     """Keep per-subject visit sequences current under a fixed vocabulary.
 
@@ -226,6 +237,8 @@ def refresh_visit_sequences(
         seqs = Q.visit_sequences(visits, admissions, mortality)
         gone = touched.select("subject_id").join(seqs.select("subject_id"), "subject_id", "left_anti")
         table.upsert(seqs, batch_id, gone)
+        if compact_now(batch_id, compact_every):
+            table.compact(spark, SEQUENCE_SCHEMA)
         touched.unpersist()
         batch.unpersist()
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortkit.operators.cohorts import PREDICTION_GAP_DAYS
-from cohortkit.streaming.common import KeyedLog, read_stream, run_available
+from cohortkit.streaming.common import COMPACT_EVERY, KeyedLog, compact_now, read_stream, run_available
 from cohortkit.streaming.ingest import EVENT_SCHEMA
 
 OUTCOME_SCHEMA = T.StructType(
@@ -49,7 +49,13 @@ INDEX_SCHEMA = T.StructType(
 )
 
 
-def upsert_outcomes(spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None) -> KeyedLog:
+def upsert_outcomes(
+    spark: SparkSession,
+    source: str,
+    out_dir: str,
+    max_files_per_trigger: int | None = None,
+    compact_every: int = COMPACT_EVERY,
+) -> KeyedLog:
     """Merge outcome rows into a table keyed by patient: earliest date, label 1, number
     of reports.  Rows without a patient id are set aside in ``out_dir/unkeyed``."""
     table = KeyedLog(f"{out_dir}/outcomes", ["patient_id"])
@@ -63,6 +69,8 @@ def upsert_outcomes(spark: SparkSession, source: str, out_dir: str, max_files_pe
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         table.upsert(batch.select("patient_id", "outcome_date", F.lit(1).alias("label"), "n_reports"), batch_id)
+        if compact_now(batch_id, compact_every):
+            table.compact(spark, OUTCOME_TABLE_SCHEMA)
 
     def set_aside(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_dir}/unkeyed/batch_id={batch_id}")
@@ -72,7 +80,13 @@ def upsert_outcomes(spark: SparkSession, source: str, out_dir: str, max_files_pe
     return table
 
 
-def count_codes(spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None) -> KeyedLog:
+def count_codes(
+    spark: SparkSession,
+    source: str,
+    out_dir: str,
+    max_files_per_trigger: int | None = None,
+    compact_every: int = COMPACT_EVERY,
+) -> KeyedLog:
     """Running per (patient, code) counts and date bounds, upserted after each batch."""
     table = KeyedLog(f"{out_dir}/code_counts", ["patient_id", "event_id"])
     v = F.col("value")
@@ -90,6 +104,8 @@ def count_codes(spark: SparkSession, source: str, out_dir: str, max_files_per_tr
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         table.upsert(batch, batch_id)
+        if compact_now(batch_id, compact_every):
+            table.compact(spark, CODE_COUNT_SCHEMA)
 
     run_available(counts, merge, f"{out_dir}/checkpoint", "update")
     return table
@@ -102,6 +118,7 @@ def maintain_index_dates(
     out_dir: str,
     gap_days: int = PREDICTION_GAP_DAYS,
     max_files_per_trigger: int | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> KeyedLog:
     """Index dates kept current as events and outcomes arrive: per patient the latest
     event date and earliest outcome date are state; a batch upserts the patients
@@ -123,6 +140,8 @@ def maintain_index_dates(
         ).otherwise(F.col("last_event"))
         rows = batch.select("patient_id", index.alias("index_date"))
         table.upsert(rows.where(F.col("index_date").isNotNull()), batch_id, rows.where(F.col("index_date").isNull()))
+        if compact_now(batch_id, compact_every):
+            table.compact(spark, INDEX_SCHEMA)
 
     run_available(state, merge, f"{out_dir}/checkpoint", "update")
     return table

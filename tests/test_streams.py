@@ -69,9 +69,11 @@ def test_resume_after_stop_small_batches(spark, duck):
     _stage(ev_parts[2:], ev_in)
     _stage(out_parts[1:], out_in)
     clean, bad = ingest.ingest_events(spark, ev_in, f"{work}/ingest", max_files_per_trigger=1)
-    outcomes = upserts.upsert_outcomes(spark, out_in, f"{work}/outcomes", max_files_per_trigger=1)
-    index = upserts.maintain_index_dates(spark, ev_in, out_in, f"{work}/index", max_files_per_trigger=1)
-    feats = refresh.refresh_family_features(spark, ev_in, out_in, fmap, f"{work}/features", max_files_per_trigger=1)
+    outcomes = upserts.upsert_outcomes(spark, out_in, f"{work}/outcomes", max_files_per_trigger=1, compact_every=2)
+    index = upserts.maintain_index_dates(spark, ev_in, out_in, f"{work}/index", max_files_per_trigger=1, compact_every=2)
+    feats = refresh.refresh_family_features(
+        spark, ev_in, out_in, fmap, f"{work}/features", max_files_per_trigger=1, compact_every=3
+    )
 
     con = duck(path)
     total = con.execute("SELECT count(*) FROM clinical_events").fetchone()[0]
@@ -90,3 +92,20 @@ def test_replayed_run_changes_nothing(spark, duck):
     a = sorted(first.collect())
     again = upserts.upsert_outcomes(spark, src, work).current(spark, upserts.OUTCOME_TABLE_SCHEMA)
     assert sorted(again.collect()) == a
+
+
+def test_keyed_log_compaction(spark):
+    from pyspark.sql import types as T
+
+    from cohortkit.streaming.common import KeyedLog
+
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.StringType())])
+    log = KeyedLog(tempfile.mkdtemp(prefix="cohortkit-log-") + "/t", ["k"])
+    log.upsert(spark.createDataFrame([(1, "a"), (2, "b")], schema), 0)
+    log.upsert(spark.createDataFrame([(2, "c")], schema), 1, spark.createDataFrame([(1, None)], schema))
+    before = sorted(log.current(spark, schema).collect())
+    log.compact(spark, schema)
+    log.upsert(spark.createDataFrame([(3, "d")], schema), 2)
+    after = sorted(log.current(spark, schema).collect())
+    assert [tuple(r) for r in before] == [(2, "c")]
+    assert [tuple(r) for r in after] == [(2, "c"), (3, "d")]
