@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from cohortkit.operators import models as ML
 from cohortkit.operators import neural as N
 from cohortkit.operators import sequences as Q
+from cohortkit.operators.signals import fill_missing_samples
 from cohortkit.plans import signals as PG
 from cohortkit.plans.sequences import build_sequences, load_sequences
 from cohortkit.sources import delimited as IO
@@ -29,7 +30,7 @@ def score_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     out = job_dir(spark, "score_signals")
     table.write.mode("overwrite").parquet(out)
     params = N.load_params(spark.read.parquet(out))
-    signals = PG.read_signals(spark, data_dir)
+    signals = PG.read_signals(spark, data_dir).withColumn("signal", fill_missing_samples(F.col("signal")))
     return N.score_signals(signals, params, "mlp_sigmoid")
 
 

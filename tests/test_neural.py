@@ -120,3 +120,13 @@ def test_sequence_training_scores_each_test_subject_once(spark):
     auc = np.mean([1.0 if a > b else 0.5 if a == b else 0.0 for a in pos for b in neg])
     assert auc > 0.6
 
+
+
+def test_missing_samples_take_the_segment_mean(spark):
+    from pyspark.sql import functions as F
+
+    from cohortkit.operators.signals import fill_missing_samples
+
+    df = spark.createDataFrame([([1.0, None, 3.0],), ([None, None],)], "s array<float>")
+    got = [r[0] for r in df.select(fill_missing_samples(F.col("s"))).collect()]
+    assert got == [[1.0, 2.0, 3.0], [0.0, 0.0]]
