@@ -10,6 +10,7 @@ from cohortkit.functions.svmlight import format_line
 from cohortkit.operators import cohorts as C
 from cohortkit.operators import features as FT
 from cohortkit.operators import sampling as S
+from cohortkit.operators.ordering import with_ordinal
 from cohortkit.sources import delimited as IO
 from cohortkit.workspace import job_dir, save_and_reload
 
@@ -187,9 +188,8 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ordered_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Windowed, labelled, valued events in total order with their position."""
-    from cohortkit.operators.ordering import with_ordinal
-
+    """Windowed, labelled, valued events in total order with their position, also
+    written in that order to a comma-separated folder."""
     rows = union_cohorts(spark, data_dir).where(
         F.col("event_id").isNotNull()
         & F.col("days_before").between(0, FT.OBSERVATION_WINDOW_DAYS)

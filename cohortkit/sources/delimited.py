@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortkit.functions.dates import parse_date
 from cohortkit.tables import nan_to_null
 
 EVENT_CSV_SCHEMA = T.StructType(
@@ -129,7 +130,7 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: st
         raw = F.try_element_at(fields, F.lit(i + 1))
         raw = F.when(raw != "", raw)
         if isinstance(f.dataType, T.DateType):
-            typed = F.try_to_date(raw, "yyyy-MM-dd")
+            typed = parse_date(raw)
         elif isinstance(f.dataType, T.StringType):
             typed = raw
         else:
