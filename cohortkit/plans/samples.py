@@ -20,6 +20,7 @@ ENSEMBLE_RATIO = 0.4
 
 
 def valid_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid sample lines (label and sparse pairs), without writing a quarantine."""
     return parse_lines(tables.sample_lines(spark, data_dir), DEFAULT_WIDTH)[0]
 
 
