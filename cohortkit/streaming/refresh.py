@@ -73,7 +73,12 @@ def _history(spark: SparkSession, path: str, schema: T.StructType, keys: DataFra
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     buckets = [r[0] for r in keys.select("bucket").distinct().collect()]
-    stored = spark.read.parquet(path).where(F.col("bucket").isin(buckets))
+    # an explicit schema: a batch without rows of this kind leaves an empty folder
+    layout = T.StructType(
+        schema.fields
+        + [T.StructField("version", T.IntegerType()), T.StructField("bucket", T.IntegerType())]
+    )
+    stored = spark.read.schema(layout).parquet(path).where(F.col("bucket").isin(buckets))
     return stored.join(keys, ["bucket", key], "left_semi").select(*schema.fieldNames())
 
 

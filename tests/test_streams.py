@@ -109,3 +109,31 @@ def test_keyed_log_compaction(spark):
     after = sorted(log.current(spark, schema).collect())
     assert [tuple(r) for r in before] == [(2, "c")]
     assert [tuple(r) for r in after] == [(2, "c"), (3, "d")]
+
+
+def test_diagnoses_wait_for_their_admissions(spark, duck):
+    from cohortkit.operators.sequences import vocabulary_first_seen
+
+    path = os.path.join(data_root(), "sf0.01")
+    scratch = tempfile.mkdtemp(prefix="cohortkit-adm-stream-")
+    adm_parts = _split_into_files(spark, f"{path}/admissions.parquet", f"{scratch}/adm_parts", 2, "hadm_id")
+    dx_parts = _split_into_files(spark, f"{path}/diagnoses_icd.parquet", f"{scratch}/dx_parts", 2, "row_id")
+    pm_parts = _split_into_files(spark, f"{path}/patient_mortality.parquet", f"{scratch}/pm_parts", 1, "subject_id")
+    adm_in, dx_in, pm_in, work = f"{scratch}/adm", f"{scratch}/dx", f"{scratch}/pm", f"{scratch}/work"
+    vocab = vocabulary_first_seen(
+        spark.read.parquet(f"{path}/diagnoses_icd.parquet"), spark.read.parquet(f"{path}/admissions.parquet")
+    ).checkpoint(eager=True)
+    # first run: every diagnosis and label, no admission yet
+    _stage(dx_parts, dx_in)
+    _stage(pm_parts, pm_in)
+    os.makedirs(adm_in, exist_ok=True)
+    spark.createDataFrame([], refresh.ADMISSION_SCHEMA).write.parquet(f"{scratch}/empty")
+    _stage([f"{scratch}/empty"], adm_in)
+    table = refresh.refresh_visit_sequences(spark, adm_in, dx_in, pm_in, vocab, work, max_files_per_trigger=1)
+    assert table.current(spark, refresh.SEQUENCE_SCHEMA).count() == 0
+    # the admissions arrive; the job resumes
+    _stage(adm_parts, adm_in)
+    table = refresh.refresh_visit_sequences(
+        spark, adm_in, dx_in, pm_in, vocab, work, max_files_per_trigger=1, compact_every=2
+    )
+    assert_same_rows(table.current(spark, refresh.SEQUENCE_SCHEMA), duck(path), PS.ADMISSION_STREAM_SEQUENCES_SQL)
