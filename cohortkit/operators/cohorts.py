@@ -20,6 +20,7 @@ from cohortkit.functions.codes import FEATURE_FAMILIES, family_of, has_family
 
 DECEASED = "deceased"
 ALIVE = "alive"
+# Default gap between the index date and the outcome date, in days.
 PREDICTION_GAP_DAYS = 30
 
 

@@ -22,6 +22,9 @@ from cohortkit.operators.cohorts import index_dates, with_label
 from cohortkit.operators.ordering import with_ordinal
 from cohortkit.tables import nan_to_null
 
+# Default observation window before the index date, in days, and the family
+# rules of the family features: summed values for diagnoses and drugs,
+# row counts for labs.
 OBSERVATION_WINDOW_DAYS = 2000
 SUM_FAMILIES = ("DIAG", "DRUG")
 COUNT_FAMILIES = ("LAB",)

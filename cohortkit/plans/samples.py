@@ -15,6 +15,7 @@ from cohortkit.sources.svmlight import DEFAULT_WIDTH
 from cohortkit.sources.svmlight import read_svmlight as parse_lines
 from cohortkit.workspace import job_dir
 
+# Ensemble defaults: five members, each offered every line at rate 0.4.
 ENSEMBLE_MODELS = 5
 ENSEMBLE_RATIO = 0.4
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions.svmlight import ID_LINE_PATTERN, LINE_PATTERN, parse_pairs
 
+# Default number of feature ids of a sample line (ids 0 to 3189).
 DEFAULT_WIDTH = 3190
 
 
