@@ -1,10 +1,9 @@
 """Approximate statistics for very large event logs, with stated error bounds.
 
-* Frequent codes: Misra-Gries summaries of ``k`` counters built per partition
-  and merged (mergeable summaries, Agarwal et al. 2012).  Every estimate is
-  an undercount by at most N / (k + 1) for a group of N rows, so k = 200 gives
-  an error below 0.005 N without ever holding a full count table of a group
-  in one place.
+* Frequent codes: Spark's ``approx_top_k`` frequent-items sketch, built per
+  partition and merged (mergeable summaries), with a count error of about
+  3.5 N / tracked items for a group of N rows; a full count table of a group
+  is never held in one place.
 * Quantiles: Spark's ``percentile_approx`` (Greenwald-Khanna style) with a
   relative rank error of 1 / accuracy.
 * Distinct patients per code: HyperLogLog++ (``approx_count_distinct``), with
@@ -13,69 +12,36 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cohortkit.functions.codes import FEATURE_FAMILIES, family_of, has_family
 from cohortkit.operators.cohorts import with_cohort
 
-DEFAULT_COUNTERS = 200
-
-
-def _reduce_counters(counts: pd.DataFrame, k: int, group: list[str]) -> pd.DataFrame:
-    """Keep at most k counters per group: subtract the (k+1)-th largest count and
-    drop counters that fall to zero or below."""
-    out = []
-    for _, g in counts.groupby(group, sort=False):
-        if len(g) > k:
-            cut = g["n"].nlargest(k + 1).iloc[-1]
-            g = g.assign(n=g["n"] - cut)
-            g = g[g["n"] > 0]
-        out.append(g)
-    if not out:
-        return counts.iloc[0:0]
-    return pd.concat(out, ignore_index=True)
-
-
-def frequent_items(df: DataFrame, group: list[str], item: str, k: int = DEFAULT_COUNTERS) -> DataFrame:
-    """Misra-Gries estimates per (group, item): at most k items per group per
-    partition are shuffled; estimates undercount by at most N_group / (k + 1)."""
-    schema = T.StructType(
-        [df.schema[c] for c in group] + [df.schema[item], T.StructField("n", T.LongType())]
+DEFAULT_TRACKED = 10000
+
+
+def approx_top_codes(
+    events: DataFrame,
+    outcomes: DataFrame,
+    top: int = 5,
+    tracked: int = DEFAULT_TRACKED,
+    families=FEATURE_FAMILIES,
+) -> DataFrame:
+    """Up to ``top`` codes per (cohort, family) by estimated count, then code.
+
+    ``approx_top_k`` keeps a frequent-items sketch per group that is built
+    map-side and merged, so only sketches cross the shuffle.  Its count error
+    is at most about 3.5 N / ``tracked`` for a group of N rows (below 0.0004 N
+    at the default).  More candidates than ``top`` are requested so that ties
+    at the cut are resolved by code."""
+    ev = with_cohort(events.where(has_family(F.col("event_id"), families)).select("patient_id", "event_id"), outcomes)
+    grouped = ev.groupBy("cohort", family_of(F.col("event_id"), families).alias("family")).agg(
+        F.expr(f"approx_top_k(event_id, {max(top * 10, 50)}, {tracked})").alias("_top")
     )
-    cols = [*group, item]
-
-    def summarise(batches):
-        acc = None
-        for pdf in batches:
-            part = pdf.groupby(cols, sort=False, dropna=False).size().reset_index(name="n")
-            acc = part if acc is None else pd.concat([acc, part]).groupby(cols, sort=False, dropna=False)["n"].sum().reset_index()
-            acc = _reduce_counters(acc, k, group)
-        if acc is not None and len(acc):
-            yield acc[cols + ["n"]]
-
-    partial = df.select(*cols).mapInPandas(summarise, schema)
-    merged = partial.groupBy(*cols).agg(F.sum("n").alias("n"))
-    w = Window.partitionBy(*group).orderBy(F.desc("n"))
-    ranked = merged.withColumn("_r", F.row_number().over(w))
-    cut = merged.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == k + 1).select(
-        *group, F.col("n").alias("_cut")
-    )
-    return (
-        ranked.join(cut, group, "left")
-        .select(*cols, (F.col("n") - F.coalesce(F.col("_cut"), F.lit(0))).alias("n_estimate"))
-        .where(F.col("n_estimate") > 0)
-    )
-
-
-def approx_top_codes(events: DataFrame, outcomes: DataFrame, top: int = 5, k: int = DEFAULT_COUNTERS, families=FEATURE_FAMILIES) -> DataFrame:
-    """Up to ``top`` codes per (cohort, family) by estimated count, then code."""
-    ev = with_cohort(events.where(has_family(F.col("event_id"), families)).select("patient_id", "event_id"), outcomes).select(
-        "cohort", family_of(F.col("event_id"), families).alias("family"), "event_id"
+    est = grouped.select("cohort", "family", F.inline("_top")).select(
+        "cohort", "family", F.col("item").alias("event_id"), F.col("count").alias("n_estimate")
     )
-    est = frequent_items(ev, ["cohort", "family"], "event_id", k)
     w = Window.partitionBy("cohort", "family").orderBy(F.desc("n_estimate"), F.asc("event_id"))
     return (
         est.withColumn("rank", F.row_number().over(w).cast("int"))
