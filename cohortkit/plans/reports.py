@@ -152,17 +152,13 @@ def _holdout_rounds(samples: DataFrame, rounds: list[tuple[int, DataFrame]], rou
     return results.select(round_col, "n_test", "accuracy", "auc")
 
 
-def cv_kfold(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """Hold-out accuracy and hard-label AUC of logistic regression per contiguous fold."""
-    samples = _cv_samples(spark, data_dir)
+def _kfold_rounds(samples: DataFrame, k: int) -> DataFrame:
     folds = S.kfold_assign(samples.select("patient_id"), k).checkpoint(eager=True)
     rounds = [(f, folds.where(F.col("fold") == f).select("patient_id")) for f in range(k)]
     return _holdout_rounds(samples, rounds, "fold")
 
 
-def cv_shuffle(spark: SparkSession, data_dir: str, n_splits: int = 5) -> DataFrame:
-    """Hold-out accuracy and hard-label AUC of logistic regression per random split."""
-    samples = _cv_samples(spark, data_dir)
+def _shuffle_rounds(samples: DataFrame, n_splits: int) -> DataFrame:
     splits = S.shuffle_splits(samples.select("patient_id"), n_splits, 0.2, 0).checkpoint(eager=True)
     rounds = [
         (i, splits.where((F.col("iteration") == i) & (F.col("split") == "test")).select("patient_id"))
@@ -171,10 +167,21 @@ def cv_shuffle(spark: SparkSession, data_dir: str, n_splits: int = 5) -> DataFra
     return _holdout_rounds(samples, rounds, "iteration")
 
 
+def cv_kfold(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Hold-out accuracy and hard-label AUC of logistic regression per contiguous fold."""
+    return _kfold_rounds(_cv_samples(spark, data_dir), k)
+
+
+def cv_shuffle(spark: SparkSession, data_dir: str, n_splits: int = 5) -> DataFrame:
+    """Hold-out accuracy and hard-label AUC of logistic regression per random split."""
+    return _shuffle_rounds(_cv_samples(spark, data_dir), n_splits)
+
+
 def cross_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean accuracy and AUC of logistic regression over 5 folds and 5 random splits."""
-    folds = cv_kfold(spark, data_dir).withColumn("scheme", F.lit("kfold"))
-    shuffles = cv_shuffle(spark, data_dir).withColumn("scheme", F.lit("shuffle"))
+    samples = _cv_samples(spark, data_dir)
+    folds = _kfold_rounds(samples, 5).withColumn("scheme", F.lit("kfold"))
+    shuffles = _shuffle_rounds(samples, 5).withColumn("scheme", F.lit("shuffle"))
     both = folds.select("scheme", "accuracy", "auc").unionByName(shuffles.select("scheme", "accuracy", "auc"))
     return both.groupBy("scheme").agg(
         F.avg("accuracy").alias("mean_accuracy"),
