@@ -27,6 +27,8 @@ LOWER[65:91] += 32
 #: White space is the blank and 0x09 to 0x0D; every other byte belongs to a word.
 IN_WORD = np.ones(256, dtype=bool)
 IN_WORD[[0x20, *range(0x09, 0x0E)]] = False
+#: Words of letters and digits only; bytes of other alphabets count as letters.
+ALPHANUMERIC = np.array([chr(b).isalnum() or b >= 128 for b in range(256)])
 #: A fixed random 64-bit value for each byte.
 _BYTE_VALUE = np.random.Generator(np.random.PCG64(7)).integers(0, 1 << 63, 256, dtype=np.uint64)
 
@@ -84,11 +86,12 @@ def _table(name: str, base: np.uint64, n: int) -> np.ndarray:
     return _powers[name]
 
 
-def words(part: TextSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def words(part: TextSlice, in_word: np.ndarray = IN_WORD) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The words of a slice: a 64-bit hash of each (A-Z lower-cased), start and end
-    byte of each, and per text the index of its first word (with one more at the end)."""
+    byte of each, and per text the index of its first word (with one more at the end).
+    ``in_word`` tells for each byte whether it belongs to a word."""
     n = len(part.data)
-    inside = IN_WORD[part.data]
+    inside = in_word[part.data]
     begins, ends = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     ends[:-1] &= ~inside[1:]
