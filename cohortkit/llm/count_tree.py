@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import numpy as np
 
-GROUPS = 128
+GROUPS = 64
 FANOUT = 16
+COUNT = np.dtype("<i4")
 
 
 def count_vectors(sets: list[np.ndarray], groups: int = GROUPS) -> np.ndarray:
@@ -19,7 +20,7 @@ def count_vectors(sets: list[np.ndarray], groups: int = GROUPS) -> np.ndarray:
     owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     cells = np.concatenate(sets) % np.uint64(groups) if len(owner) else np.zeros(0, np.uint64)
     flat = np.bincount(owner * groups + cells.astype(np.int64), minlength=len(sets) * groups)
-    return flat.reshape(len(sets), groups).astype(np.int32)
+    return flat.reshape(len(sets), groups).astype(COUNT)
 
 
 class CountTree:
@@ -55,6 +56,17 @@ class CountTree:
         return self.order[nodes]
 
 
+def with_partners(points: np.ndarray, percent: int) -> np.ndarray:
+    """Which points may be similar enough to any other."""
+    tree = CountTree(points, percent)
+    found = np.zeros(len(points), dtype=bool)
+    for i in range(len(points)):
+        if not found[i]:
+            near = tree.search(i)
+            found[near] |= len(near) > 1
+    return found
+
+
 def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that join exactly the sets connected by pairs of Jaccard similarity of at
     least ``percent``: pairs that earlier links already connect are skipped."""

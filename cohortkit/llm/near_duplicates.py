@@ -5,21 +5,21 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.llm.arrays import mix, shingle_sets, slices
 from cohortkit.llm.components import connected_components
-from cohortkit.llm.count_tree import spanning_links
+from cohortkit.llm.count_tree import COUNT, count_vectors, spanning_links, with_partners
 from cohortkit.tables import read_table
 from cohortkit.workspace import job_dir, save_and_reload
 
-RARITY_CELLS = 1 << 18
 FILTER_CELLS = 1 << 20
-#: Shingles of one task's share of a block: 8 bytes each.
+#: Shingles of one task's share of a neighbourhood: 8 bytes each.
 TILE_SHINGLES = 2_000_000
+#: Sizes of sets in one band grow by this factor.
+BAND = 1.6
 
 
 def _key(shingles: np.ndarray) -> np.uint64:
@@ -27,70 +27,106 @@ def _key(shingles: np.ndarray) -> np.uint64:
     return np.bitwise_xor.reduce(mix(shingles + np.uint64(len(shingles)))) if len(shingles) else np.uint64(0)
 
 
-def _rarity(docs: DataFrame, width: int) -> np.ndarray:
-    """How common shingles are, for each of a fixed number of hash cells, over all texts."""
+def _described(docs: DataFrame, width: int) -> DataFrame:
+    """Per document: the size and key of its shingle set, and the set's group counts."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(RARITY_CELLS, dtype=np.int64)
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch.column(0)):
-                found = [s for s in shingle_sets(part, width) if len(s)]
-                if found:
-                    cells = np.concatenate(found) & np.uint64(RARITY_CELLS - 1)
-                    total += np.bincount(cells.astype(np.int64), minlength=RARITY_CELLS)
-        cells = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total[cells])], ["cell", "n"])
-
-    # One row per cell at most, whatever the size of the corpus.
-    cells = docs.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-    out = np.zeros(RARITY_CELLS)
-    out[cells["cell"].to_numpy(dtype=np.int64)] = cells["n"].to_numpy(dtype=np.float64)
-    return (64 * np.log2(1 + out)).astype(np.uint64)
-
-
-def _shingle_rows(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Per document: its number of shingles, a key of the whole set, and the set's rarest
-    shingles, of which any similar enough set must share one."""
-    rarity = _rarity(docs, width)
-
-    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes, keys, picked = [], [], []
+            sizes, keys, counts = [], [], []
             for part in slices(batch.column(1)):
-                for s in shingle_sets(part, width):
-                    n = len(s)
-                    sizes.append(n)
-                    keys.append(_key(s))
-                    # Ties keep the order of the hashes, so all sets agree on one order.
-                    order = np.argsort(rarity[(s & np.uint64(RARITY_CELLS - 1)).astype(np.int64)], kind="stable")
-                    picked.append(s[order[: n - (percent * n + 99) // 100 + 1]] if n else s)
-            flat = np.concatenate(picked).view(np.int64)
-            offsets = np.cumsum([0, *map(len, picked)], dtype=np.int32)
+                sets = list(shingle_sets(part, width))
+                sizes += map(len, sets)
+                keys += map(_key, sets)
+                counts += [row.tobytes() for row in count_vectors(sets)]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
                     pa.array(sizes, pa.int64()),
                     pa.array(np.array(keys, dtype=np.uint64).view(np.int64)),
-                    pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat)),
+                    pa.array(counts, pa.binary()),
                 ],
-                ["doc_id", "n_shingles", "set_key", "rare"],
+                ["doc_id", "n_shingles", "set_key", "counts"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(
-        rarest, "doc_id long, n_shingles long, set_key long, rare array<long>"
-    )
+    return docs.mapInArrow(describe, "doc_id long, n_shingles long, set_key long, counts binary")
+
+
+def signatures(shingles: np.ndarray, percent: int) -> Iterator[np.ndarray]:
+    """Keys of which any two sets of Jaccard similarity of at least ``percent`` share one.
+
+    The shingles are hashed into more groups than the two sets can differ in, so at least one
+    group is the same in both; a key stands for the whole content of a group.  The number of groups
+    depends on the band of the smaller set's size, so a set has keys for each band that a smaller
+    partner may lie in.  Groups with hardly any shingle say little and are left out, unless a set
+    has so many of them that the common group could be one.
+    """
+    n = len(shingles)
+    mixed = mix(shingles)
+    first, last = (int(np.log(size) / np.log(BAND) + 1e-9) for size in (-(-n * percent // 100), n))
+    for band in range(first, last + 1):
+        differing = int(BAND ** (band + 1)) * (100 - percent) // percent
+        groups = (differing + 1) * 5 // 4 + (differing > 0)
+        group = (shingles % np.uint64(groups)).astype(np.int64)
+        order = np.argsort(group, kind="stable")
+        held, starts = np.unique(group[order], return_index=True)
+        sizes = np.diff(np.append(starts, n))
+        told = sizes >= max(1, int(BAND**band / groups / 3))
+        if groups - told.sum() >= groups - differing:
+            told[:] = True
+            if len(held) < groups:  # an empty group may be the common one
+                yield mix(np.array([band], dtype=np.uint64))
+        content = np.add.reduceat(mixed[order], starts)[told]
+        yield mix(content + mix(held[told].astype(np.uint64) * np.uint64(64) + np.uint64(band)))
+
+
+def _neighbourhoods(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """(leader, set_key): for every signature that different sets share, all of them under the one
+    with the smallest key.  Any two similar sets meet under a common leader."""
+
+    def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            seen = set()  # copies in a batch say nothing new
+            for part in slices(batch.column(0)):
+                found, keys = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
+                for shingles in shingle_sets(part, width):
+                    key = _key(shingles)
+                    if len(shingles) and key not in seen:
+                        seen.add(key)
+                        found.append(np.concatenate(list(signatures(shingles, percent))))
+                        keys.append(np.full(len(found[-1]), key))
+                columns = [pa.array(np.concatenate(x).view(np.int64)) for x in (found, keys)]
+                yield pa.RecordBatch.from_arrays(columns, ["signature", "set_key"])
+
+    def led(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, leader = None, None
+        for batch in batches:
+            if not len(batch):
+                continue
+            signature, key = (batch.column(k).to_numpy() for k in range(2))
+            begins = np.append(True, signature[1:] != signature[:-1])
+            leaders = key[np.maximum.accumulate(np.where(begins, np.arange(len(key)), 0))]
+            if signature[0] == last:
+                leaders[: np.append(np.flatnonzero(begins[1:]) + 1, len(key))[0]] = leader
+            last, leader = signature[-1], leaders[-1]
+            other = leaders != key
+            pairs = np.unique(np.stack([leaders[other], key[other]], axis=1), axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["leader", "set_key"])
+
+    rows = docs.select("text").mapInArrow(signed, "signature long, set_key long")
+    rows = rows.repartition("signature").sortWithinPartitions("signature", "set_key")
+    pairs = rows.mapInArrow(led, "leader long, set_key long").distinct().checkpoint()
+    return pairs.union(pairs.select("leader", "leader").distinct())
+
+
+def _candidates(members: DataFrame, described: DataFrame, percent: int) -> DataFrame:
+    """The members whose group counts allow a similar set in their neighbourhood."""
 
+    def search(table: pa.Table) -> pa.Table:
+        counts = np.frombuffer(b"".join(table["counts"].to_pylist()), dtype=COUNT).reshape(len(table), -1)
+        return table.select(["leader", "set_key"]).filter(pa.array(with_partners(counts, percent)))
 
-def _blocks(rows: DataFrame) -> DataFrame:
-    """(block, set_key) of the different sets that share a rare shingle.  Of shingles shared
-    by exactly the same sets, one stays."""
-    tokens = rows.where("n_shingles > 0").select("set_key", F.explode("rare").alias("block"))
-    shared = tokens.groupBy("block").agg(F.min("set_key").alias("lo"), F.max("set_key").alias("hi")).where("lo < hi")
-    members = tokens.join(shared.select("block"), "block").distinct().checkpoint()
-    hashes = [F.sum(F.pmod(F.xxhash64("set_key", F.lit(seed)), F.lit((1 << 31) - 1))).alias(f"h{seed}") for seed in (1, 2)]
-    same = members.groupBy("block").agg(F.count("*").alias("n"), *hashes)
-    kept = same.groupBy("n", "h1", "h2").agg(F.min("block").alias("block")).select("block")
-    return members.join(kept, "block")
+    counts = described.select("set_key", "counts").dropDuplicates(["set_key"])
+    return members.join(counts, "set_key").groupBy("leader").applyInArrow(search, "leader long, set_key long")
 
 
 def _sets_of(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
@@ -115,26 +151,26 @@ def _sets_of(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
 
 
 def _links(members: DataFrame, sets: DataFrame, percent: int, tile: int) -> DataFrame:
-    """Links (a, b) between the keys of similar sets of a block.  A block with more shingles
+    """Links (a, b) between the keys of similar sets of a neighbourhood.  One with more shingles
     than ``tile`` is cut into tiles, and each task compares two of them."""
-    sized = sets.withColumn("n", F.length("shingles") / 8)
-    rows = members.join(sized.select("set_key", "n"), "set_key")
-    tiles = rows.groupBy("block").agg(F.ceil(F.sum("n") / tile).cast("int").alias("tiles"))
+    sized = members.join(sets.select("set_key", (F.length("shingles") / 8).alias("n")), "set_key")
+    tiles = sized.groupBy("leader").agg(F.ceil(F.sum("n") / tile).cast("int").alias("tiles"))
     own = F.pmod(F.xxhash64("set_key"), F.col("tiles")).cast("int")
     rows = (
-        members.join(tiles, "block")
-        .select("block", "set_key", own.alias("own"), F.explode(F.expr("sequence(0, tiles - 1)")).alias("other"))
-        .select("block", "set_key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+        members.join(tiles, "leader")
+        .select("leader", "set_key", own.alias("own"), F.explode(F.expr("sequence(0, tiles - 1)")).alias("other"))
+        .select("leader", "set_key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
         .join(sets.select("set_key", "shingles"), "set_key")
     )
 
-    def compare(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values("set_key")
-        keys = block["set_key"].to_numpy()
-        found = spanning_links([np.frombuffer(s, dtype=np.uint64) for s in block["shingles"]], percent)
-        return pd.DataFrame([(keys[a], keys[b]) for a, b in found], columns=["a", "b"], dtype="int64")
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by("set_key")
+        keys = table["set_key"].to_numpy()
+        links = spanning_links([np.frombuffer(s, dtype=np.uint64) for s in table["shingles"].to_pylist()], percent)
+        a, b = np.array(links, dtype=np.int64).reshape(-1, 2).T
+        return pa.table({"a": keys[a], "b": keys[b]})
 
-    return rows.groupBy("block", "i", "j").applyInPandas(compare, "a long, b long")
+    return rows.groupBy("leader", "i", "j").applyInArrow(compare, "a long, b long")
 
 
 def near_duplicates(
@@ -148,9 +184,9 @@ def near_duplicates(
     (doc_id long, text string): doc_id, n_shingles and component_id, the smallest doc_id of
     the group.
 
-    Only sets that share one of their rarest shingles can be similar enough; those meet in
-    blocks, where an R-tree over group counts finds the candidates and their whole sets are
-    compared.  Sets are held as 64-bit hashes.
+    Similar sets have a group of shingles in common and meet in a neighbourhood.  There an R-tree
+    over group counts finds the candidates, and only those have their whole sets compared.
+    Shingles and sets are held as 64-bit hashes.
 
     Null and empty texts have no shingles and link with nothing.  A text with fewer words than
     ``width`` has its whole word sequence as one shingle.  Rows without a doc_id take part
@@ -160,9 +196,9 @@ def near_duplicates(
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text")
     work_dir = work_dir or job_dir(spark, "near_duplicates")
-    rows = save_and_reload(_shingle_rows(docs, width, percent), f"{work_dir}/rare")
+    rows = save_and_reload(_described(docs, width), f"{work_dir}/described")
     firsts = rows.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
-    members = _blocks(rows).checkpoint()
+    members = _candidates(_neighbourhoods(docs, width, percent), rows, percent).checkpoint()
     wanted = firsts.where("doc_id IS NOT NULL").join(members.select("set_key").distinct(), "set_key")
     sets = save_and_reload(_sets_of(docs, wanted.checkpoint(), width), f"{work_dir}/sets").dropDuplicates(["set_key"])
     roots = connected_components(_links(members, sets, percent, tile))
