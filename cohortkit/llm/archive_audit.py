@@ -96,8 +96,8 @@ def audit_replicas(
     ends = [side[0].agg(F.max("record_offset")).first()[0] or 0 for side in sides]
     ranges, place, width = max(ends) // range_bytes + 1, "record_offset", range_bytes
     while True:
-        for side in sides:
-            side.append(_node(side[-1], place, width))
+        for name, side in zip(("ours", "replica"), sides):
+            side.append(save_and_reload(_node(side[-1], place, width), f"{work_dir}/{name}_{len(side)}"))
         if ranges == 1:
             break
         ranges, place, width = -(-ranges // FANOUT), "place", FANOUT

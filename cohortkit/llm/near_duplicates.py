@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.llm.arrays import mix, shingle_sets, slices
@@ -18,6 +18,8 @@ from cohortkit.workspace import job_dir, save_and_reload
 FILTER_CELLS = 1 << 20
 #: Shingles of one task's share of a neighbourhood: 8 bytes each.
 TILE_SHINGLES = 2_000_000
+#: Sets of one task's share while only their group counts are compared.
+TILE_SETS = 8192
 #: Sizes of sets in one band grow by this factor.
 BAND = 1.6
 
@@ -118,6 +120,16 @@ def _neighbourhoods(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return pairs.union(pairs.select("leader", "leader").distinct())
 
 
+def _tiled(members: DataFrame, weight: Column, limit: int) -> DataFrame:
+    """Cut neighbourhoods (leader, set_key) of more than ``limit`` in weight into tiles, and deal
+    every pair of tiles (i, j) to a task of its own."""
+    tiles = members.groupBy("leader").agg(F.ceil(F.sum(weight) / limit).cast("int").alias("tiles"))
+    own = F.pmod(F.xxhash64("set_key"), F.col("tiles")).cast("int")
+    rows = members.join(tiles, "leader").withColumn("own", own)
+    rows = rows.withColumn("other", F.explode(F.expr("sequence(0, tiles - 1)")))
+    return rows.select("leader", "set_key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+
+
 def _candidates(members: DataFrame, described: DataFrame, percent: int) -> DataFrame:
     """The members whose group counts allow a similar set in their neighbourhood."""
 
@@ -126,7 +138,8 @@ def _candidates(members: DataFrame, described: DataFrame, percent: int) -> DataF
         return table.select(["leader", "set_key"]).filter(pa.array(with_partners(counts, percent)))
 
     counts = described.select("set_key", "counts").dropDuplicates(["set_key"])
-    return members.join(counts, "set_key").groupBy("leader").applyInArrow(search, "leader long, set_key long")
+    rows = _tiled(members, F.lit(1), TILE_SETS).join(counts, "set_key")
+    return rows.groupBy("leader", "i", "j").applyInArrow(search, "leader long, set_key long").distinct()
 
 
 def _sets_of(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
@@ -151,17 +164,9 @@ def _sets_of(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
 
 
 def _links(members: DataFrame, sets: DataFrame, percent: int, tile: int) -> DataFrame:
-    """Links (a, b) between the keys of similar sets of a neighbourhood.  One with more shingles
-    than ``tile`` is cut into tiles, and each task compares two of them."""
+    """Links (a, b) between the keys of similar sets of a neighbourhood, in tiles of ``tile`` shingles."""
     sized = members.join(sets.select("set_key", (F.length("shingles") / 8).alias("n")), "set_key")
-    tiles = sized.groupBy("leader").agg(F.ceil(F.sum("n") / tile).cast("int").alias("tiles"))
-    own = F.pmod(F.xxhash64("set_key"), F.col("tiles")).cast("int")
-    rows = (
-        members.join(tiles, "leader")
-        .select("leader", "set_key", own.alias("own"), F.explode(F.expr("sequence(0, tiles - 1)")).alias("other"))
-        .select("leader", "set_key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-        .join(sets.select("set_key", "shingles"), "set_key")
-    )
+    rows = _tiled(sized, F.col("n"), tile).join(sets.select("set_key", "shingles"), "set_key")
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by("set_key")
