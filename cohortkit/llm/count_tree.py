@@ -10,17 +10,26 @@ from __future__ import annotations
 
 import numpy as np
 
-GROUPS = 64
+#: A set has about a group for every so many shingles, and at least LEAST_GROUPS.
+GROUP_SHINGLES = 8
+LEAST_GROUPS = 64
 FANOUT = 16
-COUNT = np.dtype("<i4")
+COUNT = np.dtype("<u2")
 
 
-def count_vectors(sets: list[np.ndarray], groups: int = GROUPS) -> np.ndarray:
-    """One row of group counts per set."""
-    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    cells = np.concatenate(sets) % np.uint64(groups) if len(owner) else np.zeros(0, np.uint64)
-    flat = np.bincount(owner * groups + cells.astype(np.int64), minlength=len(sets) * groups)
-    return flat.reshape(len(sets), groups).astype(COUNT)
+def group_counts(shingles: np.ndarray) -> np.ndarray:
+    """The set's shingles counted per group; the number of groups is a power of two."""
+    groups = LEAST_GROUPS
+    while groups * GROUP_SHINGLES < len(shingles):
+        groups *= 2
+    return np.bincount((shingles & np.uint64(groups - 1)).astype(np.int64), minlength=groups).astype(COUNT)
+
+
+def points(counts: list[np.ndarray]) -> np.ndarray:
+    """One row per set, all in the groups of the set that has the fewest: halving the number of
+    groups adds the counts of the upper half to the lower."""
+    groups = min(map(len, counts))
+    return np.stack([row.reshape(-1, groups).sum(axis=0, dtype=np.int32) for row in counts])
 
 
 class CountTree:
@@ -56,11 +65,11 @@ class CountTree:
         return self.order[nodes]
 
 
-def with_partners(points: np.ndarray, percent: int) -> np.ndarray:
-    """Which points may be similar enough to any other."""
-    tree = CountTree(points, percent)
-    found = np.zeros(len(points), dtype=bool)
-    for i in range(len(points)):
+def with_partners(counts: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which of the sets with these group counts may be similar enough to any other."""
+    tree = CountTree(points(counts), percent)
+    found = np.zeros(len(counts), dtype=bool)
+    for i in range(len(counts)):
         if not found[i]:
             near = tree.search(i)
             found[near] |= len(near) > 1
@@ -70,7 +79,7 @@ def with_partners(points: np.ndarray, percent: int) -> np.ndarray:
 def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that join exactly the sets connected by pairs of Jaccard similarity of at
     least ``percent``: pairs that earlier links already connect are skipped."""
-    tree = CountTree(count_vectors(sets), percent)
+    tree = CountTree(points([group_counts(own) for own in sets]), percent)
     member = np.arange(len(sets))
     ends = np.cumsum([len(s) for s in sets])
     starts = ends - [len(s) for s in sets]

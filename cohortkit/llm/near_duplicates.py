@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.llm.arrays import mix, shingle_sets, slices
 from cohortkit.llm.components import connected_components
-from cohortkit.llm.count_tree import COUNT, count_vectors, spanning_links, with_partners
+from cohortkit.llm.count_tree import COUNT, group_counts, spanning_links, with_partners
 from cohortkit.tables import read_table
 from cohortkit.workspace import job_dir, save_and_reload
 
@@ -22,6 +22,11 @@ TILE_SHINGLES = 2_000_000
 TILE_SETS = 8192
 #: Sizes of sets in one band grow by this factor.
 BAND = 1.6
+#: A signature has its band in the bits from here on.
+_BAND_SHIFT = 58
+
+
+MEMBERS = "leader long, band long, set_key long"
 
 
 def _key(shingles: np.ndarray) -> np.uint64:
@@ -39,7 +44,7 @@ def _described(docs: DataFrame, width: int) -> DataFrame:
                 sets = list(shingle_sets(part, width))
                 sizes += map(len, sets)
                 keys += map(_key, sets)
-                counts += [row.tobytes() for row in count_vectors(sets)]
+                counts += [group_counts(shingles).tobytes() for shingles in sets]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
@@ -76,14 +81,15 @@ def signatures(shingles: np.ndarray, percent: int) -> Iterator[np.ndarray]:
         if groups - told.sum() >= groups - differing:
             told[:] = True
             if len(held) < groups:  # an empty group may be the common one
-                yield mix(np.array([band], dtype=np.uint64))
+                yield np.array([band << _BAND_SHIFT], dtype=np.uint64)
         content = np.add.reduceat(mixed[order], starts)[told]
-        yield mix(content + mix(held[told].astype(np.uint64) * np.uint64(64) + np.uint64(band)))
+        content = mix(content + mix(held[told].astype(np.uint64)))
+        yield (content >> np.uint64(64 - _BAND_SHIFT)) | np.uint64(band << _BAND_SHIFT)
 
 
 def _neighbourhoods(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """(leader, set_key): for every signature that different sets share, all of them under the one
-    with the smallest key.  Any two similar sets meet under a common leader."""
+    """(leader, band, set_key): for every signature that different sets share, all of them under the
+    one with the smallest key.  Any two similar sets meet under a common leader and band."""
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -111,61 +117,63 @@ def _neighbourhoods(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 leaders[: np.append(np.flatnonzero(begins[1:]) + 1, len(key))[0]] = leader
             last, leader = signature[-1], leaders[-1]
             other = leaders != key
-            pairs = np.unique(np.stack([leaders[other], key[other]], axis=1), axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["leader", "set_key"])
+            band = (signature[other].view(np.uint64) >> np.uint64(_BAND_SHIFT)).astype(np.int64)
+            found = np.unique(np.stack([leaders[other], band, key[other]], axis=1), axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in found.T.copy()], ["leader", "band", "set_key"])
 
     rows = docs.select("text").mapInArrow(signed, "signature long, set_key long")
     rows = rows.repartition("signature").sortWithinPartitions("signature", "set_key")
-    pairs = rows.mapInArrow(led, "leader long, set_key long").distinct().checkpoint()
-    return pairs.union(pairs.select("leader", "leader").distinct())
+    led_sets = rows.mapInArrow(led, MEMBERS).distinct().checkpoint()
+    return led_sets.union(led_sets.select("leader", "band", "leader").distinct())
 
 
 def _tiled(members: DataFrame, weight: Column, limit: int) -> DataFrame:
-    """Cut neighbourhoods (leader, set_key) of more than ``limit`` in weight into tiles, and deal
+    """Cut neighbourhoods (leader, band) of more than ``limit`` in weight into tiles, and deal
     every pair of tiles (i, j) to a task of its own."""
-    tiles = members.groupBy("leader").agg(F.ceil(F.sum(weight) / limit).cast("int").alias("tiles"))
+    tiles = members.groupBy("leader", "band").agg(F.ceil(F.sum(weight) / limit).cast("int").alias("tiles"))
     own = F.pmod(F.xxhash64("set_key"), F.col("tiles")).cast("int")
-    rows = members.join(tiles, "leader").withColumn("own", own)
+    rows = members.join(tiles, ["leader", "band"]).withColumn("own", own)
     rows = rows.withColumn("other", F.explode(F.expr("sequence(0, tiles - 1)")))
-    return rows.select("leader", "set_key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    i, j = F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")
+    return rows.select("leader", "band", "set_key", i, j)
 
 
 def _candidates(members: DataFrame, described: DataFrame, percent: int) -> DataFrame:
     """The members whose group counts allow a similar set in their neighbourhood."""
 
     def search(table: pa.Table) -> pa.Table:
-        counts = np.frombuffer(b"".join(table["counts"].to_pylist()), dtype=COUNT).reshape(len(table), -1)
-        return table.select(["leader", "set_key"]).filter(pa.array(with_partners(counts, percent)))
+        counts = [np.frombuffer(row, dtype=COUNT) for row in table["counts"].to_pylist()]
+        return table.select(["leader", "band", "set_key"]).filter(pa.array(with_partners(counts, percent)))
 
     counts = described.select("set_key", "counts").dropDuplicates(["set_key"])
     rows = _tiled(members, F.lit(1), TILE_SETS).join(counts, "set_key")
-    return rows.groupBy("leader", "i", "j").applyInArrow(search, "leader long, set_key long").distinct()
+    return rows.groupBy("leader", "band", "i", "j").applyInArrow(search, MEMBERS).distinct()
 
 
 def _sets_of(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    """(set_key, shingles) of the ``wanted`` (doc_id, set_key) rows.  A presence table of fixed
-    size keeps nearly all other texts from being hashed again."""
+    """(set_key, n, shingles) of the texts of the ``wanted`` doc_ids and of a few others, which a
+    presence table of fixed size cannot tell from them."""
     cell = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_CELLS))
     present = np.zeros(FILTER_CELLS, dtype=bool)
     present[wanted.select(cell.alias("cell")).distinct().toPandas()["cell"].to_numpy(dtype=np.int64)] = True
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            batch = batch.filter(pa.array(present[batch.column(2).to_numpy()]))
-            sets = [s for part in slices(batch.column(1)) for s in shingle_sets(part, width)]
+            batch = batch.filter(pa.array(present[batch.column(1).to_numpy()]))
+            sets = [s for part in slices(batch.column(0)) for s in shingle_sets(part, width)]
             keys = np.array([_key(s) for s in sets], dtype=np.uint64).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(keys), pa.array([s.tobytes() for s in sets], pa.binary())],
-                ["doc_id", "set_key", "shingles"],
+                [pa.array(keys), pa.array([*map(len, sets)], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())],
+                ["set_key", "n", "shingles"],
             )
 
-    sets = docs.where("doc_id IS NOT NULL").select("doc_id", "text", cell.alias("cell"))
-    return sets.mapInArrow(hashed, "doc_id long, set_key long, shingles binary").join(wanted, ["doc_id", "set_key"])
+    texts = docs.where("doc_id IS NOT NULL").select("text", cell.alias("cell"))
+    return texts.mapInArrow(hashed, "set_key long, n long, shingles binary")
 
 
 def _links(members: DataFrame, sets: DataFrame, percent: int, tile: int) -> DataFrame:
     """Links (a, b) between the keys of similar sets of a neighbourhood, in tiles of ``tile`` shingles."""
-    sized = members.join(sets.select("set_key", (F.length("shingles") / 8).alias("n")), "set_key")
+    sized = members.join(sets.select("set_key", "n").distinct(), "set_key")
     rows = _tiled(sized, F.col("n"), tile).join(sets.select("set_key", "shingles"), "set_key")
 
     def compare(table: pa.Table) -> pa.Table:
@@ -175,7 +183,7 @@ def _links(members: DataFrame, sets: DataFrame, percent: int, tile: int) -> Data
         a, b = np.array(links, dtype=np.int64).reshape(-1, 2).T
         return pa.table({"a": keys[a], "b": keys[b]})
 
-    return rows.groupBy("leader", "i", "j").applyInArrow(compare, "a long, b long")
+    return rows.groupBy("leader", "band", "i", "j").applyInArrow(compare, "a long, b long")
 
 
 def near_duplicates(
@@ -205,7 +213,7 @@ def near_duplicates(
     firsts = rows.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
     members = _candidates(_neighbourhoods(docs, width, percent), rows, percent).checkpoint()
     wanted = firsts.where("doc_id IS NOT NULL").join(members.select("set_key").distinct(), "set_key")
-    sets = save_and_reload(_sets_of(docs, wanted.checkpoint(), width), f"{work_dir}/sets").dropDuplicates(["set_key"])
+    sets = save_and_reload(_sets_of(docs, wanted, width), f"{work_dir}/sets")
     roots = connected_components(_links(members, sets, percent, tile))
     joined = firsts.join(roots, firsts["set_key"] == roots["node"], "left").select(
         "set_key", "doc_id", F.coalesce("root", "set_key").alias("root")
