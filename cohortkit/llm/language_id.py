@@ -114,7 +114,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
             for part in slices(batch.column(1)) if len(names) > 1 else ():
                 cells, owners, letters = _ngrams(part)
                 sums = np.stack([np.bincount(owners, column[cells], len(part)) for column in log_probs.value.T], axis=1)
-                sums += model.log_priors
+                sums = sums + model.log_priors
                 odds = np.exp(sums - sums.max(axis=1, keepdims=True))
                 rows = part.first + np.flatnonzero(letters)
                 best[rows] = sums.argmax(axis=1)[letters > 0]
