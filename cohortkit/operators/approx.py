@@ -33,11 +33,11 @@ def approx_top_codes(
     ``approx_top_k`` keeps a frequent-items sketch per group that is built
     map-side and merged, so only sketches cross the shuffle.  Its count error
     is at most about 3.5 N / ``tracked`` for a group of N rows (below 0.0004 N
-    at the default).  More candidates than ``top`` are requested so that ties
-    at the cut are resolved by code."""
+    at the default).  All tracked codes are candidates, so ties at the cut are
+    resolved by code."""
     ev = with_cohort(events.where(has_family(F.col("event_id"), families)).select("patient_id", "event_id"), outcomes)
     grouped = ev.groupBy("cohort", family_of(F.col("event_id"), families).alias("family")).agg(
-        F.expr(f"approx_top_k(event_id, {max(top * 10, 50)}, {tracked})").alias("_top")
+        F.expr(f"approx_top_k(event_id, {tracked}, {tracked})").alias("_top")
     )
     est = grouped.select("cohort", "family", F.inline("_top")).select(
         "cohort", "family", F.col("item").alias("event_id"), F.col("count").alias("n_estimate")

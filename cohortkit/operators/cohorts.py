@@ -73,7 +73,8 @@ def union_cohorts(deceased: DataFrame, alive: DataFrame, label: str = "label") -
 
 def label_events(events: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Each event with its patient's earliest outcome date and a 0/1 deceased label."""
-    first = first_outcomes(outcomes).withColumn("_dead", F.lit(1))
+    # Only a stored side lets adaptive execution split the join for a patient with very many events.
+    first = first_outcomes(outcomes).withColumn("_dead", F.lit(1)).checkpoint()
     return events.join(first, "patient_id", "left").select(
         "patient_id",
         "event_id",
@@ -217,10 +218,11 @@ def top_codes(events: DataFrame, outcomes: DataFrame, k: int = 5, families=FEATU
 
 
 def late_events(events: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Per deceased patient, its events dated strictly after the earliest outcome date."""
-    first = first_outcomes(outcomes)
-    late = events.join(first, "patient_id").where(F.col("event_date") > F.col("outcome_date"))
+    """Per deceased patient, its events dated strictly after the earliest outcome date.  Events
+    are counted per day first, so no patient brings more rows to the join than days."""
+    daily = events.groupBy("patient_id", "event_date").agg(F.count(F.lit(1)).alias("_n"))
+    late = daily.join(first_outcomes(outcomes), "patient_id").where(F.col("event_date") > F.col("outcome_date"))
     return late.groupBy("patient_id", "outcome_date").agg(
-        F.count(F.lit(1)).alias("n_late"),
+        F.sum("_n").alias("n_late"),
         F.max("event_date").alias("last_late_date"),
     ).withColumn("max_days_after", F.datediff("last_late_date", "outcome_date"))

@@ -47,7 +47,9 @@ def drop_missing_values(events: DataFrame) -> DataFrame:
 
 
 def align_to_index(events: DataFrame, index: DataFrame) -> DataFrame:
-    """Events of indexed patients with their index date and signed days before it."""
+    """Events of indexed patients with their index date, signed days before it, and any
+    further columns of ``index``.  Pass a stored ``index``: only then can adaptive execution
+    split the join for a patient with very many events."""
     return events.join(index, "patient_id").select(
         "patient_id",
         "event_id",
@@ -55,6 +57,7 @@ def align_to_index(events: DataFrame, index: DataFrame) -> DataFrame:
         "value",
         "index_date",
         F.datediff("index_date", "event_date").alias("days_before"),
+        *[c for c in index.columns if c not in ("patient_id", "index_date")],
     )
 
 
@@ -70,6 +73,27 @@ def windowed_events(events: DataFrame, outcomes: DataFrame, days: int = OBSERVAT
     return observation_window(align_to_index(events, index_dates(events, outcomes)), days)
 
 
+def windowed_days(events: DataFrame, outcomes: DataFrame, days: int = OBSERVATION_WINDOW_DAYS) -> DataFrame:
+    """Per patient, code and day in the observation window, the sum (``value``) and number
+    (``n_events``) of values.
+
+    Events are added up before the index dates are joined, so no patient brings more rows to
+    the join than codes times days.  The index dates still come from all events."""
+    daily = (
+        drop_missing_values(events)
+        .where(F.col("event_id").isNotNull())
+        .groupBy("patient_id", "event_id", "event_date")
+        .agg(F.sum("value").alias("value"), F.count(F.lit(1)).alias("n_events"))
+    )
+    before = F.datediff("index_date", "event_date")
+    return daily.join(index_dates(events, outcomes), "patient_id").where(before.between(0, days)).drop("index_date")
+
+
+def _events_per_row(windowed: DataFrame) -> F.Column:
+    """A row stands for one event unless it says how many."""
+    return F.col("n_events") if "n_events" in windowed.columns else F.lit(1)
+
+
 def aggregate_by_family(
     windowed: DataFrame,
     sum_families=SUM_FAMILIES,
@@ -82,7 +106,7 @@ def aggregate_by_family(
     return (
         windowed.where(F.col("value").isNotNull() & has_family(F.col("event_id"), families))
         .groupBy("patient_id", "event_id")
-        .agg(F.sum("value").alias("_sum"), F.count(F.lit(1)).alias("_n"))
+        .agg(F.sum("value").alias("_sum"), F.sum(_events_per_row(windowed)).alias("_n"))
         .select(
             "patient_id",
             "event_id",
@@ -96,7 +120,7 @@ def aggregate_counts(windowed: DataFrame) -> DataFrame:
     return (
         windowed.where(F.col("event_id").isNotNull() & F.col("value").isNotNull())
         .groupBy("patient_id", "event_id")
-        .agg(F.count(F.lit(1)).alias("n_events"))
+        .agg(F.sum(_events_per_row(windowed)).cast("long").alias("n_events"))
     )
 
 
@@ -146,8 +170,8 @@ def features_by_family(
     -> scaling by maximum -> label.  Columns: patient_id, label, feature_id,
     feature_value.
     """
-    windowed = windowed_events(events, outcomes, days)
-    encoded = encode_features(aggregate_by_family(windowed), feature_map)
+    encoded = encode_features(aggregate_by_family(windowed_days(events, outcomes, days)), feature_map)
+    encoded = encoded.checkpoint()  # both the maxima and the rows read it
     scaled = normalize_by_max(encoded)
     return with_label(scaled, outcomes).select("patient_id", "label", "feature_id", "feature_value")
 
@@ -158,7 +182,7 @@ def count_features(events: DataFrame, outcomes: DataFrame, days: int = OBSERVATI
     The counts feed the vocabulary, the per-feature maxima and the rows, so they
     are checkpointed once (far smaller than the event log) instead of being
     recomputed from the events three times."""
-    counts = aggregate_counts(windowed_events(events, outcomes, days)).checkpoint(eager=True)
+    counts = aggregate_counts(windowed_days(events, outcomes, days)).checkpoint(eager=True)
     vocab = vocabulary_sorted(counts)
     encoded = counts.join(vocab, "event_id").select("patient_id", "feature_id", "n_events")
     return encoded, vocab

@@ -3,7 +3,7 @@ loss and accuracy, learning curves and checkpoint choice."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.functions.numeric import log_sum_exp
@@ -110,7 +110,8 @@ def roc_summary_from_points(pts: DataFrame, cut: float = 0.5) -> DataFrame:
 
 def confusion_matrix(pred: DataFrame, classes: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
     """Share of each (true, predicted) pair among rows of the true class, rounded half up
-    to 4 decimals; 0 for empty cells, null for a true class without rows.
+    to 4 decimals; 0 for empty cells, null for a true class without rows.  Rows predicted
+    as a class that is not listed count in the total of their true class.
 
     ``classes`` holds one ``label`` per class; the class grid is built by
     exploding the (small, bounded by the number of classes) class list."""
@@ -121,10 +122,9 @@ def confusion_matrix(pred: DataFrame, classes: DataFrame, label: str = "label",
     cells = pred.groupBy(
         F.col(label).cast("int").alias("true_class"), F.col(prediction).cast("int").alias("predicted_class")
     ).agg(F.count(F.lit(1)).alias("n"))
-    joined = grid.join(cells, ["true_class", "predicted_class"], "left")
-    w = Window.partitionBy("true_class")
-    total = F.sum(F.coalesce(F.col("n"), F.lit(0))).over(w)
-    share = F.when(total > 0, F.round(F.coalesce(F.col("n"), F.lit(0)) / total, 4))
+    totals = cells.groupBy("true_class").agg(F.sum("n").alias("total"))
+    joined = grid.join(cells, ["true_class", "predicted_class"], "left").join(totals, "true_class", "left")
+    share = F.when(F.col("total") > 0, F.round(F.coalesce(F.col("n"), F.lit(0)) / F.col("total"), 4))
     return joined.select("true_class", "predicted_class", share.cast("double").alias("share"))
 
 

@@ -51,7 +51,8 @@ def index_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def align_to_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events with their index date and signed days before it."""
     ev, out = _ev(spark, data_dir)
-    return FT.align_to_index(ev, C.index_dates(ev, out))
+    index = save_and_reload(C.index_dates(ev, out), job_dir(spark, "align_to_index"))
+    return FT.align_to_index(ev, index)
 
 
 def observation_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,20 +66,20 @@ def observation_window(spark: SparkSession, data_dir: str) -> DataFrame:
 def union_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Aligned events of both cohorts as one bag with a 0/1 cohort label."""
     ev, out = _ev(spark, data_dir)
-    aligned = FT.align_to_index(ev, C.index_dates(ev, out))
-    return C.with_label(aligned, out).select(
+    index = save_and_reload(C.with_label(C.index_dates(ev, out), out), job_dir(spark, "union_cohorts"))
+    return FT.align_to_index(ev, index).select(
         "patient_id", "event_id", "event_date", "value", "index_date", "days_before", "label"
     )
 
 
 def aggregate_by_family(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per patient and code in the window: sums for DIAG/DRUG, counts for LAB."""
-    return FT.aggregate_by_family(FT.windowed_events(*_ev(spark, data_dir)))
+    return FT.aggregate_by_family(FT.windowed_days(*_ev(spark, data_dir)))
 
 
 def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Family aggregates with codes replaced by feature-map ids."""
-    agg = FT.aggregate_by_family(FT.windowed_events(*_ev(spark, data_dir)))
+    agg = FT.aggregate_by_family(FT.windowed_days(*_ev(spark, data_dir)))
     return FT.encode_features(agg, tables.feature_map(spark, data_dir))
 
 
@@ -137,7 +138,7 @@ def aggregate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per patient and code in the window, the number of valued rows; stored ordered
     by patient and code."""
     out = job_dir(spark, "aggregate_counts")
-    counts = FT.aggregate_counts(FT.windowed_events(*_ev(spark, data_dir)))
+    counts = FT.aggregate_counts(FT.windowed_days(*_ev(spark, data_dir)))
     return save_and_reload(counts.orderBy("patient_id", "event_id"), out)
 
 
@@ -145,7 +146,7 @@ def vocabulary_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     """In-window codes numbered from 0 in ascending code order; stored as
     space-separated 'id code' lines."""
     out = job_dir(spark, "vocabulary_sorted")
-    counts = FT.aggregate_counts(FT.windowed_events(*_ev(spark, data_dir)))
+    counts = FT.aggregate_counts(FT.windowed_days(*_ev(spark, data_dir)))
     vocab = save_and_reload(FT.vocabulary_sorted(counts), f"{out}/table")
     IO.write_text_lines(
         vocab.select("feature_id", F.concat_ws(" ", "feature_id", "event_id").alias("line")),

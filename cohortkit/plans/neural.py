@@ -17,7 +17,8 @@ from cohortkit.plans.sequences import build_sequences, load_sequences
 from cohortkit.sources import delimited as IO
 from cohortkit.workspace import job_dir
 
-ROWS_PER_TRAINING_PARTITION = 4096
+#: Most training sequences that the visit model learns from.
+TRAINING_ROWS = 200_000
 
 
 def score_signals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,15 +68,15 @@ def train_visit_model(
     batch_size: int = 32,
     lr: float = 0.01,
     seed: int = 0,
-    rows_per_partition: int = ROWS_PER_TRAINING_PARTITION,
+    shards: int = 1,
+    max_rows: int = TRAINING_ROWS,
 ):
-    """Data-parallel training: each epoch, every partition runs Adam over its own
-    sequences in batches from the current weights, and the partition weights are
-    averaged by sample count.  Returns (best parameters, per-epoch history); the
+    """Each epoch, every one of ``shards`` runs Adam over its own sequences in batches from
+    the current weights, and the shards' weights are averaged by sample count.  At most
+    ``max_rows`` sequences are learned from, chosen by a hash of the subject.  Returns (best parameters, per-epoch history); the
     best epoch has the highest validation accuracy, the earliest on ties."""
-    n = train.count()
-    parts = max(1, -(-n // rows_per_partition))
-    data = train.select("subject_id", "label", "visits").repartition(parts, "subject_id")
+    chosen = train.select("subject_id", "label", "visits").orderBy(F.xxhash64("subject_id")).limit(max_rows)
+    data = chosen.repartition(shards, "subject_id")
     params = N.init_visit_params(width, seed)
     shapes = {k: v.shape for k, v in params.items()}
     best, best_acc, history = params, -1.0, []

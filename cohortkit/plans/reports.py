@@ -79,10 +79,9 @@ def count_feature_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     train and test folders."""
     out = job_dir(spark, "count_feature_samples")
     ev, o = _ev(spark, data_dir)
-    aligned = FT.align_to_index(ev, C.index_dates(ev, o))
-    labelled = C.with_label(aligned, o).checkpoint(eager=True)
-    labelled.write.mode("overwrite").partitionBy("label").parquet(f"{out}/aligned")
-    windowed = FT.observation_window(labelled)
+    index = save_and_reload(C.with_label(C.index_dates(ev, o), o), f"{out}/index_dates")
+    FT.align_to_index(ev, index).write.mode("overwrite").partitionBy("label").parquet(f"{out}/aligned")
+    windowed = FT.observation_window(spark.read.parquet(f"{out}/aligned"))
     windowed.write.mode("overwrite").parquet(f"{out}/windowed")
     counts = FT.aggregate_counts(spark.read.parquet(f"{out}/windowed"))
     counts.write.mode("overwrite").parquet(f"{out}/counts")

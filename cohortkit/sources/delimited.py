@@ -74,15 +74,18 @@ def read_csv(
 
     ``multi_line`` allows quoted fields with line breaks, at the price of reading
     each file in one task; leave it off for files without such fields."""
-    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", str(multi_line).lower())
+    # An empty field without quotes is null and a quoted one is empty text; a null value that no
+    # text holds keeps the two apart.
+    reader = spark.read.options(**CSV_OPTIONS).option("nullValue", "\u0001").option("multiLine", str(multi_line).lower())
     df = reader.schema(schema).csv(path)
     return df.select(*columns) if columns else df
 
 
 def write_csv(df: DataFrame, path: str, header: list[str] | None = None, sep: str = ",") -> None:
-    """Headed CSV folder, replacing earlier output; ``header`` renames the columns."""
+    """Headed CSV folder, replacing earlier output; ``header`` renames the columns.  Files are of
+    bounded length, since one with line breaks inside fields must be read in one task."""
     out = df.toDF(*header) if header else df
-    out.write.mode("overwrite").options(**CSV_OPTIONS).option("sep", sep).csv(path)
+    out.write.mode("overwrite").option("maxRecordsPerFile", 1_000_000).options(**CSV_OPTIONS).option("sep", sep).csv(path)
 
 
 def read_events_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:

@@ -129,7 +129,7 @@ def refresh_family_features(
         )
         events = _history(spark, f"{out_dir}/events", EVENT_SCHEMA, touched, "patient_id")
         outcomes = _history(spark, f"{out_dir}/outcomes", OUTCOME_SCHEMA, touched, "patient_id")
-        windowed = FT.windowed_events(events, outcomes)
+        windowed = FT.windowed_days(events, outcomes)
         encoded = FT.encode_features(FT.aggregate_by_family(windowed), fmap)
         per_patient = C.with_label(
             encoded.groupBy("patient_id").agg(
