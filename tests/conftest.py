@@ -21,6 +21,7 @@ TABLES = [
     "diagnoses_icd",
     "patient_mortality",
     "eeg_segments",
+    "eeg_recordings",
     "sample_lines",
 ]
 
