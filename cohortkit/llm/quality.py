@@ -17,7 +17,7 @@ from cohortkit.workspace import job_dir, save_and_reload
 
 STATISTICS = (
     "log_words", "word_length", "upper", "digits", "marks", "stops", "bare_marks", "repeated_words", "repeated_phrases"
-)
+)
 #: A text counts as good from this score on.
 KEEP_FROM = 0.3
 

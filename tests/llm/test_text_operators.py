@@ -175,7 +175,7 @@ def test_events_fold_into_final_messages(spark):
         (1, 0, 0, "message", "user", "Hi"), (1, 1, 1, "delta", "assistant", "Hel"), (1, 2, 1, "delta", None, "lo"),
         (1, 3, 2, "message", "user", "Lost"), (1, 4, 0, "edit", None, "Hi there"), (1, 5, 1, "regenerate", "assistant", None),
         (1, 6, 1, "delta", "assistant", "Good day"), (2, 0, 0, "message", None, None),
-    ]
+    ]
     events = spark.createDataFrame(log, "conv_id long, seq long, message long, kind string, role string, text string")
     got = {tuple(r) for r in chat.fold_events(events).collect()}
     assert got == {(1, 0, "user", "Hi there"), (1, 1, "assistant", "Good day"), (2, 0, None, "")}
