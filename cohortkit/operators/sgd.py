@@ -9,16 +9,13 @@ ascending sample order.  For a sample with pairs (f, v) and label y:
 where k is the number of pairs (by default; ``penalty="l2"`` uses
 ``- eta * C * w_f`` instead).  Label-only samples change nothing.
 
-The pass is sequential, so a model's samples are cut into shards of
-contiguous sample keys, at most ``lines_per_shard`` keys wide, and no task
-ever holds more than one shard of one model.  Two modes:
-
-* ``exact`` (default): shards are visited in key order, one Spark job per
-  shard, and each model's weights (bounded by the feature width) are carried
-  from one shard to the next, which is exactly the sequential rule at any size;
-* ``averaged``: all shards train in parallel from zero and a model's shard
-  weights are averaged, absent weights counting 0 (parallel SGD, Zinkevich et
-  al. 2010); one job, equal to ``exact`` when a model fits one shard.
+The rule is sequential, so by default one task visits all samples of a model.
+They stream through it in Arrow batches: it holds one batch and the weights,
+whatever the number of samples.  With ``shards`` above 1 every model's samples
+are cut into contiguous ranges that train at the same time and are averaged,
+absent weights counting 0 (parallel SGD, Zinkevich et al. 2010).  Averaging
+shrinks the weights, so further ``rounds`` start from the average; as many
+rounds as shards come close to the sequential weights.
 """
 
 from __future__ import annotations
@@ -27,20 +24,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from cohortkit.workspace import job_dir
-
-DEFAULT_LINES_PER_SHARD = 2_000_000
-
-_SHARD_SCHEMA = T.StructType(
-    [
-        T.StructField("model_id", T.IntegerType()),
-        T.StructField("shard", T.LongType()),
-        T.StructField("feature_id", T.IntegerType()),
-        T.StructField("weight", T.DoubleType()),
-    ]
-)
+_SHARD_SCHEMA = "model_id int, shard int, feature_id int, weight double"
 
 
 def _sigmoid(z: float) -> float:
@@ -50,44 +35,53 @@ def _sigmoid(z: float) -> float:
     return e / (1.0 + e)
 
 
-def _train_shard(eta: float, c: float, penalty: str, key: str, start: dict | None = None):
-    """Group function: one pass over a (model, shard) group sorted by ``key``,
-    starting from ``start[model_id]`` = (feature ids, weights) when given."""
-
-    def train(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(key, kind="stable")
-        model = int(pdf["model_id"].iloc[0])
-        ids0, w0 = (start or {}).get(model, (np.zeros(0, dtype=np.int64), np.zeros(0)))
-        width = int(ids0.max()) + 1 if len(ids0) else 0
-        for feats in pdf["features"]:
-            if feats is not None and len(feats):
-                width = max(width, int(max(p["feature_id"] for p in feats)) + 1)
-        w = np.zeros(width)
-        active = np.zeros(width, dtype=bool)
-        w[ids0] = w0
-        active[ids0] = True
-        for y, feats in zip(pdf["label"].to_numpy(), pdf["features"]):
-            if feats is None or len(feats) == 0:
-                continue
-            ids = np.fromiter((p["feature_id"] for p in feats), dtype=np.int64, count=len(feats))
-            vals = np.fromiter((p["feature_value"] for p in feats), dtype=np.float64, count=len(feats))
-            p = _sigmoid(float(w[ids] @ vals))
-            cur = w[ids]
-            if penalty == "l2":
-                w[ids] = cur + eta * (y - p) * vals - eta * c * cur
-            else:
-                w[ids] = cur + eta * (y - p) * vals - (c / len(ids)) * np.abs(cur)
-            active[ids] = True
-        idx = np.nonzero(active)[0]
+class _Weights:
+    """Weights by feature id, grown as larger ids appear."""
+
+    def __init__(self, start: tuple[np.ndarray, np.ndarray] | None):
+        self.values, self.active = np.zeros(0), np.zeros(0, dtype=bool)
+        if start is not None and len(start[0]):
+            self.reserve(start[0])
+            self.values[start[0]], self.active[start[0]] = start[1], True
+
+    def reserve(self, ids: np.ndarray) -> None:
+        missing = int(ids.max()) + 1 - len(self.values)
+        if missing > 0:
+            grow = max(missing, len(self.values))
+            self.values = np.concatenate([self.values, np.zeros(grow)])
+            self.active = np.concatenate([self.active, np.zeros(grow, dtype=bool)])
+
+    def update(self, label: int, ids: np.ndarray, x: np.ndarray, eta: float, c: float, penalty: str) -> None:
+        self.reserve(ids)
+        w = self.values[ids]
+        shrink = eta * c * w if penalty == "l2" else (c / len(ids)) * np.abs(w)
+        self.values[ids] = w + eta * (label - _sigmoid(float(w @ x))) * x - shrink
+        self.active[ids] = True
+
+
+def _train_in_order(eta: float, c: float, penalty: str, start: dict):
+    """Partition function over rows sorted by model, shard and sample key: one set of
+    weights per (model, shard), beginning at ``start[model]`` when given."""
+
+    def finished(model: int, shard: int, weights: _Weights) -> pd.DataFrame:
+        ids = np.nonzero(weights.active)[0]
         return pd.DataFrame(
-            {
-                "model_id": np.full(len(idx), int(pdf["model_id"].iloc[0]), dtype=np.int32),
-                "shard": np.full(len(idx), int(pdf["shard"].iloc[0]), dtype=np.int64),
-                "feature_id": idx.astype(np.int32),
-                "weight": w[idx],
-            }
+            {"model_id": model, "shard": shard, "feature_id": ids.astype(np.int32), "weight": weights.values[ids]}
         )
 
+    def train(batches):
+        group, weights = None, None
+        for pdf in batches:
+            for model, shard, label, ids, x in pdf.itertuples(index=False, name=None):
+                if (model, shard) != group:
+                    if group is not None:
+                        yield finished(*group, weights)
+                    group, weights = (model, shard), _Weights(start.get(model))
+                if ids is not None and len(ids):
+                    weights.update(label, ids, x, eta, c, penalty)
+        if group is not None:
+            yield finished(*group, weights)
+
     return train
 
 
@@ -98,72 +92,51 @@ def sgd_train(
     memberships: DataFrame | None = None,
     key: str = "line_no",
     penalty: str = "abs",
-    lines_per_shard: int = DEFAULT_LINES_PER_SHARD,
-    mode: str = "exact",
+    shards: int = 1,
+    rounds: int = 1,
 ) -> DataFrame:
     """Train one model per ``model_id`` of ``memberships`` (or a single model 0).
 
     ``samples`` has ``key``, ``label`` and ``features``; ``memberships`` has
     ``model_id`` and ``key``.  Returns model_id, feature_id, weight for every
-    feature active in at least one of the model's samples.
+    feature active in at least one of the model's samples.  One shard and one round
+    are the sequential rule itself.  Between rounds the averaged weights (models x
+    features) pass through the driver.
     """
-    data = _shard_rows(samples, memberships, key, lines_per_shard)
-    if mode == "averaged":
-        return _train_averaged(data, eta, c, penalty, key)
-    if mode != "exact":
-        raise ValueError(f"unknown mode: {mode}")
-    return _train_chained(data, eta, c, penalty, key)
-
-
-def _train_chained(data: DataFrame, eta: float, c: float, penalty: str, key: str) -> DataFrame:
-    """Shards in key order, each model's weights carried from shard to shard.
-
-    The rows are written once partitioned by shard, so each shard's job reads
-    only its own files; the carried weights are bounded by the feature width."""
-    spark = data.sparkSession
-    path = job_dir(spark, "sgd_shards")
-    data.write.partitionBy("shard").parquet(path)
-    staged = spark.read.parquet(path)
-    shards = [r[0] for r in staged.select("shard").distinct().orderBy("shard").collect()]
-    carried: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-    for shard in shards:
-        out = (
-            staged.where(F.col("shard") == shard)
-            .groupBy("model_id", "shard")
-            .applyInPandas(_train_shard(eta, c, penalty, key, dict(carried)), _SHARD_SCHEMA)
-            .toPandas()
+    data = samples.withColumn("model_id", F.lit(0)) if memberships is None else memberships.join(samples, key)
+    shard = F.lit(0)
+    if shards > 1:
+        low, high = samples.agg(F.min(key), F.max(key)).first()
+        if low is not None:
+            shard = F.width_bucket(F.col(key), F.lit(low), F.lit(high + 1), F.lit(shards)).cast("int")
+    data = (
+        data.select(
+            F.col("model_id").cast("int"),
+            shard.alias("shard"),
+            key,
+            "label",
+            F.col("features.feature_id").alias("ids"),
+            F.col("features.feature_value").alias("values"),
         )
-        for model, g in out.groupby("model_id"):
-            carried[int(model)] = (g["feature_id"].to_numpy(np.int64), g["weight"].to_numpy(np.float64))
-    rows = [
-        (m, int(f), float(w)) for m, (ids, ws) in sorted(carried.items()) for f, w in zip(ids, ws)
-    ]
-    schema = "model_id int, feature_id int, weight double"
-    return spark.createDataFrame(rows, schema)
-
-
-def _shard_rows(samples, memberships, key, lines_per_shard) -> DataFrame:
-    if memberships is None:
-        data = samples.withColumn("model_id", F.lit(0))
-    else:
-        data = memberships.join(samples, key)
-    return data.select(
-        F.col("model_id").cast("int"),
-        (F.col(key) / F.lit(lines_per_shard)).cast("long").alias("shard"),
-        key,
-        "label",
-        "features",
-    )
-
-
-def _train_averaged(data: DataFrame, eta: float, c: float, penalty: str, key: str) -> DataFrame:
-    shards = data.groupBy("model_id", "shard").applyInPandas(
-        _train_shard(eta, c, penalty, key), _SHARD_SCHEMA
-    )
-    n_shards = data.groupBy("model_id").agg(F.countDistinct("shard").alias("_k"))
-    return (
-        shards.groupBy("model_id", "feature_id")
-        .agg(F.sum("weight").alias("_w"))
-        .join(n_shards, "model_id")
-        .select("model_id", "feature_id", (F.col("_w") / F.col("_k")).alias("weight"))
+        .repartition("model_id", "shard")
+        .sortWithinPartitions("model_id", "shard", key)
+        .drop(key)
     )
+    if shards == rounds == 1:
+        return data.mapInPandas(_train_in_order(eta, c, penalty, {}), _SHARD_SCHEMA).drop("shard")
+
+    data = data.checkpoint()
+    n_shards = data.groupBy("model_id").agg(F.count_distinct("shard").alias("n_shards"))
+    start: dict = {}
+    for i in range(rounds):
+        trained = data.mapInPandas(_train_in_order(eta, c, penalty, start), _SHARD_SCHEMA)
+        total = trained.groupBy("model_id", "feature_id").agg(F.sum("weight").alias("total"))
+        average = total.join(n_shards, "model_id").select(
+            "model_id", "feature_id", (F.col("total") / F.col("n_shards")).alias("weight")
+        )
+        if i + 1 < rounds:
+            start = {
+                int(model): (w["feature_id"].to_numpy(), w["weight"].to_numpy())
+                for model, w in average.toPandas().groupby("model_id")
+            }
+    return average

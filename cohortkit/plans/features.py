@@ -39,34 +39,34 @@ def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.events(spark, data_dir).distinct()
 
 
-def index_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def index_dates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per patient: 30 days before death if deceased, else the last event date; also
     written as a headed 'patient_id,indx_date' file."""
-    out = job_dir(spark, "index_dates")
+    out = job_dir(spark, "index_dates", out_dir)
     index = save_and_reload(C.index_dates(*_ev(spark, data_dir)), f"{out}/table")
     IO.write_index_dates(index, f"{out}/index_dates")
     return index
 
 
-def align_to_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def align_to_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Events with their index date and signed days before it."""
     ev, out = _ev(spark, data_dir)
-    index = save_and_reload(C.index_dates(ev, out), job_dir(spark, "align_to_index"))
+    index = save_and_reload(C.index_dates(ev, out), job_dir(spark, "align_to_index", out_dir))
     return FT.align_to_index(ev, index)
 
 
-def observation_window(spark: SparkSession, data_dir: str) -> DataFrame:
+def observation_window(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Events 0 to 2000 days before the index date; also written as a headed file."""
-    out = job_dir(spark, "observation_window")
+    out = job_dir(spark, "observation_window", out_dir)
     windowed = save_and_reload(FT.windowed_events(*_ev(spark, data_dir)), f"{out}/table")
     IO.write_csv(windowed, f"{out}/windowed_events")
     return windowed
 
 
-def union_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+def union_cohorts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Aligned events of both cohorts as one bag with a 0/1 cohort label."""
     ev, out = _ev(spark, data_dir)
-    index = save_and_reload(C.with_label(C.index_dates(ev, out), out), job_dir(spark, "union_cohorts"))
+    index = save_and_reload(C.with_label(C.index_dates(ev, out), out), job_dir(spark, "union_cohorts", out_dir))
     return FT.align_to_index(ev, index).select(
         "patient_id", "event_id", "event_date", "value", "index_date", "days_before", "label"
     )
@@ -83,10 +83,10 @@ def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return FT.encode_features(agg, tables.feature_map(spark, data_dir))
 
 
-def normalize_by_max(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_by_max(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Encoded family features divided by each feature's maximum; also written as a
     headed file."""
-    out = job_dir(spark, "normalize_by_max")
+    out = job_dir(spark, "normalize_by_max", out_dir)
     scaled = save_and_reload(FT.normalize_by_max(encode_features(spark, data_dir)), f"{out}/table")
     IO.write_csv(scaled, f"{out}/features")
     return scaled
@@ -124,28 +124,28 @@ def write_svmlight_lines(vectors: DataFrame) -> DataFrame:
     )
 
 
-def write_svmlight(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_svmlight(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Family features of each patient formatted as SVMLight lines, written as a
     label-line file and an id-line file, patients ascending."""
-    out = job_dir(spark, "write_svmlight")
+    out = job_dir(spark, "write_svmlight", out_dir)
     lines = save_and_reload(write_svmlight_lines(sparse_vectors(spark, data_dir)), f"{out}/table")
     IO.write_text_lines(lines, f"{out}/features.train", ["patient_id"], "line")
     IO.write_text_lines(lines, f"{out}/features.deliverable", ["patient_id"], "id_line")
     return lines
 
 
-def aggregate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def aggregate_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per patient and code in the window, the number of valued rows; stored ordered
     by patient and code."""
-    out = job_dir(spark, "aggregate_counts")
+    out = job_dir(spark, "aggregate_counts", out_dir)
     counts = FT.aggregate_counts(FT.windowed_days(*_ev(spark, data_dir)))
     return save_and_reload(counts.orderBy("patient_id", "event_id"), out)
 
 
-def vocabulary_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
+def vocabulary_sorted(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """In-window codes numbered from 0 in ascending code order; stored as
     space-separated 'id code' lines."""
-    out = job_dir(spark, "vocabulary_sorted")
+    out = job_dir(spark, "vocabulary_sorted", out_dir)
     counts = FT.aggregate_counts(FT.windowed_days(*_ev(spark, data_dir)))
     vocab = save_and_reload(FT.vocabulary_sorted(counts), f"{out}/table")
     IO.write_text_lines(
@@ -161,10 +161,10 @@ def features_by_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return FT.features_by_count(*_ev(spark, data_dir))
 
 
-def labelled_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+def labelled_samples(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per patient, label and sorted count-feature pairs; stored as 'label id:value'
     lines, patients ascending."""
-    out = job_dir(spark, "labelled_samples")
+    out = job_dir(spark, "labelled_samples", out_dir)
     samples = save_and_reload(FT.sparse_vectors(features_by_count(spark, data_dir)), f"{out}/table")
     IO.write_text_lines(
         samples.select("patient_id", format_line(F.col("label"), F.col("features")).alias("line")),
@@ -174,10 +174,10 @@ def labelled_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return samples
 
 
-def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_test_split(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keyed 80/20 split of the labelled patients (seed 6505); the labelled sample
     lines are written to a train and a test folder."""
-    out = job_dir(spark, "train_test_split")
+    out = job_dir(spark, "train_test_split", out_dir)
     samples = FT.sparse_vectors(features_by_count(spark, data_dir))
     lines = samples.select(
         "patient_id", format_line(F.col("label"), F.col("features")).alias("line")
@@ -188,7 +188,7 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return split.select("patient_id", "split")
 
 
-def ordered_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def ordered_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Windowed, labelled, valued events in total order with their position, also
     written in that order to a comma-separated folder."""
     rows = union_cohorts(spark, data_dir).where(
@@ -201,7 +201,7 @@ def ordered_export(spark: SparkSession, data_dir: str) -> DataFrame:
     ordered = ranked.select(
         (F.col("_pos") + 1).alias("position"), "patient_id", "event_id", "days_before", "value", "label"
     )
-    out = job_dir(spark, "ordered_export")
+    out = job_dir(spark, "ordered_export", out_dir)
     IO.write_csv(ordered.orderBy("position"), out)
     return ordered
 

@@ -21,14 +21,14 @@ from cohortkit.workspace import job_dir
 TRAINING_ROWS = 200_000
 
 
-def score_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_signals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train the small signal network, save its parameter table, load it back and
     score every segment with the NumPy forward pass."""
     data, scaler = PG.prepared_signals(spark, data_dir)
     layers = PG.network_layers(data)
     model = ML.fit_mlp(data.where(F.col("split") == "train"), layers, max_iter=100)
     table = PG.layer_table(spark, model.weights.toArray(), layers, scaler)
-    out = job_dir(spark, "score_signals")
+    out = job_dir(spark, "score_signals", out_dir)
     table.write.mode("overwrite").parquet(out)
     params = N.load_params(spark.read.parquet(out))
     signals = PG.read_signals(spark, data_dir).withColumn("signal", fill_missing_samples(F.col("signal")))
@@ -124,10 +124,10 @@ def score_visit_sequences(seqs: DataFrame, params, width: int) -> DataFrame:
     return seqs.select("subject_id", F.col("label").cast("int"), "visits").mapInPandas(score, VISIT_SCORE_SCHEMA)
 
 
-def sequence_mortality_training(spark: SparkSession, data_dir: str) -> DataFrame:
+def sequence_mortality_training(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build sequences, train the visit model for 5 epochs, keep the best validation
     epoch, save it, and write test probabilities as SUBJECT_ID,MORTALITY."""
-    out = job_dir(spark, "sequence_mortality_training")
+    out = job_dir(spark, "sequence_mortality_training", out_dir)
     paths = build_sequences(spark, data_dir, out)
     train = load_sequences(spark, paths["sequences_train"], "train").where(F.col("label").isNotNull())
     valid = load_sequences(spark, paths["sequences_validation"], "validation").where(F.col("label").isNotNull())

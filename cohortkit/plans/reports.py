@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,10 +32,10 @@ def register_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.table_counts(spark)
 
 
-def cohort_statistics_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_statistics_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Cohort statistics job: register the tables and cohort views, write each
     statistic and the top-five code lists to report folders, return one row per cohort."""
-    out = job_dir(spark, "cohort_statistics_report")
+    out = job_dir(spark, "cohort_statistics_report", out_dir)
     ev, o = _ev(spark, data_dir)
     catalog.register_tables(spark, ev, o)
     profile = C.patient_profile(spark.table("events"), spark.table("mortality"))
@@ -50,10 +51,10 @@ def cohort_statistics_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.cohort_statistics(profile)
 
 
-def mortality_feature_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def mortality_feature_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Family feature job: write index dates, windowed events, scaled features and
     SVMLight files (patients ascending); return one labelled line per patient."""
-    out = job_dir(spark, "mortality_feature_export")
+    out = job_dir(spark, "mortality_feature_export", out_dir)
     ev, o = _ev(spark, data_dir)
     index = C.index_dates(ev, o).checkpoint(eager=True)
     IO.write_index_dates(index, f"{out}/index_dates")
@@ -74,10 +75,10 @@ def mortality_feature_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.select("patient_id", "label", "line")
 
 
-def count_feature_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+def count_feature_samples(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count feature job: store each stage, then labelled SVMLight lines split into
     train and test folders."""
-    out = job_dir(spark, "count_feature_samples")
+    out = job_dir(spark, "count_feature_samples", out_dir)
     ev, o = _ev(spark, data_dir)
     index = save_and_reload(C.with_label(C.index_dates(ev, o), o), f"{out}/index_dates")
     FT.align_to_index(ev, index).write.mode("overwrite").partitionBy("label").parquet(f"{out}/aligned")
@@ -104,16 +105,16 @@ def count_feature_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.select("patient_id", "label", "split", "line")
 
 
-def write_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_delimited(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write index dates as a headed report and read it back."""
-    out = job_dir(spark, "write_delimited")
+    out = job_dir(spark, "write_delimited", out_dir)
     IO.write_index_dates(C.index_dates(*_ev(spark, data_dir)), out)
     return IO.read_index_dates(spark, out)
 
 
-def feature_maxima_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_maxima_transfer(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Scale test patients' count features by maxima fitted on training patients."""
-    out = job_dir(spark, "feature_maxima_transfer")
+    out = job_dir(spark, "feature_maxima_transfer", out_dir)
     ev, o = _ev(spark, data_dir)
     encoded, _ = FT.count_features(ev, o)
     encoded = S.train_test_split(encoded).checkpoint(eager=True)
@@ -135,7 +136,7 @@ def _cv_samples(spark, data_dir):
     vectors = vectors.withColumn(
         "features", F.filter("features", lambda p: p["feature_value"].isNotNull())
     )
-    return ML.to_vectors(vectors, width).checkpoint(eager=True)
+    return ML.to_vectors(vectors, width, job_dir(spark, "feature_vectors"))
 
 
 def _holdout_rounds(samples: DataFrame, rounds: list[tuple[int, DataFrame]], round_col: str) -> DataFrame:
@@ -189,6 +190,29 @@ def cross_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def patient_mortality_prediction(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Mortality job from the event log to predictions: count features, a logistic
+    regression fitted on the training patients, and the risk and predicted label of every
+    test patient.  Saves the model, the predicted labels as a headed 'patient_id,label'
+    file, and a table of test metrics."""
+    out = job_dir(spark, "patient_mortality_prediction", out_dir)
+    features = FT.features_by_count(*_ev(spark, data_dir)).where(F.col("feature_value").isNotNull())
+    samples = save_and_reload(S.train_test_split(FT.sparse_vectors(features)), f"{out}/samples")
+    width = samples.agg(F.max(F.element_at("features", -1)["feature_id"])).first()[0]
+    samples = ML.to_vectors(samples, (width or 0) + 1, f"{out}/vectors")
+    model = ML.fit_logistic_regression(samples.where(F.col("split") == "train"))
+    model.write().overwrite().save(f"{out}/model")
+    risk = vector_to_array("probability")[1]
+    scored = model.transform(samples.where(F.col("split") == "test")).select(
+        "patient_id", "label", risk.alias("probability"), (risk > 0.5).cast("int").alias("prediction")
+    )
+    scored = save_and_reload(scored, f"{out}/scored")
+    IO.write_csv(scored.select("patient_id", F.col("prediction").alias("label")), f"{out}/predictions")
+    metrics = M.classification_metrics(scored.withColumn("model", F.lit("logistic_regression")))
+    metrics.write.mode("overwrite").parquet(f"{out}/metrics")
+    return scored
+
+
 # ------------------------------------------------------------ audits, sketches
 
 

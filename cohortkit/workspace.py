@@ -27,9 +27,10 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def job_dir(spark: SparkSession, job: str, run: str | None = None) -> str:
-    """A fresh folder for one run of ``job`` under the shared root."""
-    return f"{shared_root(spark)}/cohortkit/{job}/{run or uuid.uuid4().hex}"
+def job_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
+    """The folder for the files of one run of ``job``: ``out_dir`` when the caller names
+    one, whose earlier files are then replaced, else a fresh one under the shared root."""
+    return out_dir.rstrip("/") if out_dir else f"{shared_root(spark)}/cohortkit/{job}/{uuid.uuid4().hex}"
 
 
 def save_and_reload(df, path: str):

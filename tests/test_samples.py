@@ -93,17 +93,48 @@ def test_sharded_sgd_modes(spark):
     df = spark.createDataFrame(rows, "line_no long, label int, features array<struct<feature_id:int,feature_value:double>>")
     whole = _sequential_sgd(rows, 0.1, 0.01)
     one = {r.feature_id: r.weight for r in sgd_train(df, 0.1, 0.01).collect()}
-    chained = {r.feature_id: r.weight for r in sgd_train(df, 0.1, 0.01, lines_per_shard=7).collect()}
-    halves = {
-        r.feature_id: r.weight for r in sgd_train(df, 0.1, 0.01, lines_per_shard=20, mode="averaged").collect()
-    }
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    batched = {r.feature_id: r.weight for r in sgd_train(df, 0.1, 0.01).collect()}
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    halves = {r.feature_id: r.weight for r in sgd_train(df, 0.1, 0.01, shards=2).collect()}
     a = _sequential_sgd([r for r in rows if r[0] < 20], 0.1, 0.01)
     b = _sequential_sgd([r for r in rows if r[0] >= 20], 0.1, 0.01)
     assert one == pytest.approx(whole)
-    assert chained == pytest.approx(whole)
+    assert batched == pytest.approx(whole)
     assert halves == pytest.approx({f: (a.get(f, 0) + b.get(f, 0)) / 2 for f in set(a) | set(b)})
 
 
+def test_sharded_ensemble_is_close_to_the_sequential_one(spark):
+    path = os.path.join(data_root(), "sf0.01")
+    exact = {(r.model_id, r.feature_id): r.weight for r in PS.sgd_ensemble_job(spark, path).collect()}
+    sharded = {(r.model_id, r.feature_id): r.weight for r in PS.sgd_ensemble_sharded(spark, path).collect()}
+    assert set(sharded) == set(exact)
+    for m in range(5):
+        keys = [k for k in exact if k[0] == m]
+        distance = math.dist([exact[k] for k in keys], [sharded[k] for k in keys])
+        assert distance <= 0.05 * math.hypot(*[exact[k] for k in keys])
+    one = PS.sgd_ensemble_sharded(spark, path, shards=1, rounds=1).collect()
+    assert {(r.model_id, r.feature_id): r.weight for r in one} == exact
+
+
+def test_roc_points_lead_to_the_reported_areas(spark):
+    path = os.path.join(data_root(), "sf0.01")
+    points = PS.roc_points_by_model(spark, path).collect()
+    reported = {
+        "single": PS.svmlight_sgd_single(spark, path).first()["auc"],
+        "ensemble": PS.ensemble_test_evaluation(spark, path).first()["auc"],
+    }
+    assert {r.model for r in points} == set(reported)
+    for model, auc in reported.items():
+        curve = [(0.0, 0.0)] + [
+            (r.fpr, r.tpr) for r in sorted(points, key=lambda r: -r.threshold) if r.model == model
+        ]
+        assert curve[-1] == (1.0, 1.0)
+        steps = list(zip(curve, curve[1:]))
+        assert all(a[0] <= b[0] and a[1] <= b[1] for a, b in steps)
+        assert sum((b[0] - a[0]) * (a[1] + b[1]) / 2 for a, b in steps) == pytest.approx(auc)
+
+
 def test_classifiers_beat_majority_floor(spark):
     path = os.path.join(data_root(), "sf0.01")
     test = PS.read_svmlight(spark, path).where("split = 'test'")
