@@ -13,9 +13,9 @@ from cohortkit.operators import neural as N
 from cohortkit.operators import sequences as Q
 from cohortkit.operators.signals import fill_missing_samples
 from cohortkit.plans import signals as PG
-from cohortkit.plans.sequences import build_sequences, load_sequences
+from cohortkit.plans.sequences import build_sequences
 from cohortkit.sources import delimited as IO
-from cohortkit.workspace import job_dir
+from cohortkit.workspace import job_dir, save_and_reload
 
 #: Most training sequences that the visit model learns from.
 TRAINING_ROWS = 200_000
@@ -113,9 +113,7 @@ def score_visit_sequences(seqs: DataFrame, params, width: int) -> DataFrame:
     read at its own last visit, so batching and padding do not change a score."""
 
     def score(batches):
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
+        for pdf in N.slices(batches):
             probs = N.visit_probabilities(list(pdf["visits"]), params, width)
             yield pd.DataFrame(
                 {"subject_id": pdf["subject_id"], "label": pdf["label"], "mortality": probs[:, 1]}
@@ -124,20 +122,40 @@ def score_visit_sequences(seqs: DataFrame, params, width: int) -> DataFrame:
     return seqs.select("subject_id", F.col("label").cast("int"), "visits").mapInPandas(score, VISIT_SCORE_SCHEMA)
 
 
+def _trained_visit_model(spark: SparkSession, data_dir: str, out_dir: str):
+    """Build sequences, train the visit model for 5 epochs and save the epoch with the best
+    validation accuracy; returns all stored sequences, the parameters and the width."""
+    build_sequences(spark, data_dir, out_dir)
+    sequences = spark.read.parquet(f"{out_dir}/sequences")
+    labelled = sequences.where(F.col("label").isNotNull())
+    train = labelled.where(F.col("split") == "train")
+    width = Q.feature_count(train).first()["num_features"] or 1
+    params, history = train_visit_model(train, labelled.where(F.col("split") == "validation"), width)
+    spark.createDataFrame(N.params_to_rows(params), N.PARAM_SCHEMA).write.mode("overwrite").parquet(
+        f"{out_dir}/best_model"
+    )
+    spark.createDataFrame(history, "epoch int, validation_accuracy double").write.mode("overwrite").parquet(
+        f"{out_dir}/history"
+    )
+    return sequences, params, width
+
+
 def sequence_mortality_training(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build sequences, train the visit model for 5 epochs, keep the best validation
     epoch, save it, and write test probabilities as SUBJECT_ID,MORTALITY."""
     out = job_dir(spark, "sequence_mortality_training", out_dir)
-    paths = build_sequences(spark, data_dir, out)
-    train = load_sequences(spark, paths["sequences_train"], "train").where(F.col("label").isNotNull())
-    valid = load_sequences(spark, paths["sequences_validation"], "validation").where(F.col("label").isNotNull())
-    test = load_sequences(spark, paths["sequences_test"], "test")
-    width = Q.feature_count(train).first()["num_features"] or 1
-    params, history = train_visit_model(train, valid, width)
-    spark.createDataFrame(N.params_to_rows(params), N.PARAM_SCHEMA).write.mode("overwrite").parquet(f"{out}/best_model")
-    spark.createDataFrame(history, "epoch int, validation_accuracy double").write.mode("overwrite").parquet(
-        f"{out}/history"
-    )
-    scored = score_visit_sequences(test, params, width).select("subject_id", "mortality")
-    IO.write_predictions(scored, f"{out}/submission")
+    sequences, params, width = _trained_visit_model(spark, data_dir, out)
+    scored = score_visit_sequences(sequences.where(F.col("split") == "test"), params, width)
+    IO.write_predictions(scored.select("subject_id", "mortality"), f"{out}/submission")
     return IO.read_predictions(spark, f"{out}/submission")
+
+
+def visit_model_scores_all_splits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Mortality probability of every admitted subject, whatever its split and with or
+    without a label, from one trained and saved visit model."""
+    out = job_dir(spark, "visit_model_scores_all_splits", out_dir)
+    sequences, params, width = _trained_visit_model(spark, data_dir, out)
+    scored = score_visit_sequences(sequences, params, width).drop("label")
+    return save_and_reload(
+        sequences.select("subject_id", "split", "label").join(scored, "subject_id"), f"{out}/scores"
+    )

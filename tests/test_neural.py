@@ -17,7 +17,7 @@ def test_visit_gradients_match_finite_differences():
     width = 6
     p = N.init_visit_params(width, seed=3)
     visits = [[[0, 2], [5]], [[1]], [[3, 3, 4], [0], [2, 5]]]
-    x, lengths = N._multi_hot_batch(visits, width)
+    x, lengths = N._visit_codes(visits, width)
     y = np.array([1, 0, 1])
     _, g = N._visit_gradients(x, lengths, y, p)
     for name in ["embed.weight", "gru.weight_hh_l0", "gru.bias_ih_l0", "out.weight"]:
@@ -130,3 +130,68 @@ def test_missing_samples_take_the_segment_mean(spark):
     df = spark.createDataFrame([([1.0, None, 3.0],), ([None, None],)], "s array<float>")
     got = [r[0] for r in df.select(fill_missing_samples(F.col("s"))).collect()]
     assert got == [[1.0, 2.0, 3.0], [0.0, 0.0]]
+
+
+def test_supplied_weights_must_fit_the_network():
+    rng = np.random.default_rng(0)
+    p = {
+        "conv0.weight": rng.normal(size=(2, 1, 5)), "conv0.bias": np.zeros(2),
+        "dense0.weight": rng.normal(size=(5, 2 * 8)), "dense0.bias": np.zeros(5),
+    }
+    N.check_signal_params(p, "cnn", 20, 5)
+    for broken in (
+        {"dense0.weight": np.zeros((5, 17))},
+        {"conv0.bias": np.zeros(1)},
+        {"dense0.weight": np.zeros((4, 16)), "dense0.bias": np.zeros(4)},
+    ):
+        with pytest.raises(ValueError):
+            N.check_signal_params(p | broken, "cnn", 20, 5)
+
+
+def test_cnn_matches_written_out_sums(spark):
+    # made-up signals of ten samples, the last with a gap
+    rng = np.random.default_rng(2)
+    p = {
+        "conv0.weight": rng.normal(size=(2, 1, 5)), "conv0.bias": rng.normal(size=2),
+        "dense0.weight": rng.normal(size=(3, 2 * 3)), "dense0.bias": rng.normal(size=3),
+    }
+    signals = [[float(v) for v in rng.normal(size=10)] for _ in range(3)] + [[1.0] * 9 + [None]]
+    rows = [(str(i), i, s) for i, s in enumerate(signals)]
+    df = spark.createDataFrame(rows, "segment_id string, label int, signal array<double>")
+    got = {r.segment_id: r for r in N.score_signals(df, p, "cnn").collect()}
+    for name, _, s in rows[:3]:
+        flat = []
+        for w, b in zip(p["conv0.weight"][:, 0], p["conv0.bias"]):
+            conv = [max(0.0, b + sum(w[k] * s[i + k] for k in range(5))) for i in range(6)]
+            flat += [max(conv[i], conv[i + 1]) for i in (0, 2, 4)]
+        z = [b + sum(w * f for w, f in zip(row, flat)) for row, b in zip(p["dense0.weight"], p["dense0.bias"])]
+        probs = np.exp(z) / np.exp(z).sum()
+        assert got[name].probabilities == pytest.approx(list(probs))
+        assert got[name].prediction == int(np.argmax(z))
+    assert (got["3"].label, got["3"].probabilities, got["3"].prediction) == (3, None, None)
+
+
+def test_seizure_network_learns_and_keeps_every_epoch(spark, tmp_path):
+    from cohortkit.plans import signals as PG
+
+    path, out = os.path.join(data_root(), "sf0.01"), str(tmp_path / "seizure")
+    rows = PG.seizure_classifier_training(spark, path, out).collect()
+    assert len(rows) == len({r.segment_id for r in rows})
+    assert np.mean([r.label == r.prediction for r in rows]) >= 0.5
+    curve = {(r.epoch, r.split): r for r in spark.read.parquet(f"{out}/curve").collect()}
+    assert set(curve) == {(e, s) for e in range(1, 101) for s in ("train", "validation", "test")}
+    assert curve[(100, "train")].loss < curve[(1, "train")].loss
+    best = max(range(1, 101), key=lambda e: (curve[(e, "validation")].accuracy, -e))
+    params = N.load_params(spark.read.parquet(f"{out}/best_model"))
+    kept = N.score_epochs(PG.prepared_signals(spark, path)[0].where("split = 'validation'"), params, {best: params})
+    assert kept.first()["accuracy"] == pytest.approx(curve[(best, "validation")].accuracy)
+
+
+def test_visit_scores_of_all_splits(spark):
+    from cohortkit.plans import neural as PN
+
+    path = os.path.join(data_root(), "odd")
+    rows = PN.visit_model_scores_all_splits(spark, path).collect()
+    subjects = {r[0] for r in spark.read.parquet(f"{path}/admissions.parquet").select("subject_id").collect()}
+    assert len(rows) == len(subjects) and {r.subject_id for r in rows} == subjects
+    assert all(0 <= r.mortality <= 1 for r in rows)
