@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortkit.functions.codes import FEATURE_FAMILIES, family_of, has_family
-from cohortkit.operators.cohorts import with_cohort
+from cohortkit.operators.cohorts import ALIVE, DECEASED, outcome_ids
 
 DEFAULT_TRACKED = 10000
 
@@ -35,7 +35,10 @@ def approx_top_codes(
     is at most about 3.5 N / ``tracked`` for a group of N rows (below 0.0004 N
     at the default).  All tracked codes are candidates, so ties at the cut are
     resolved by code."""
-    ev = with_cohort(events.where(has_family(F.col("event_id"), families)).select("patient_id", "event_id"), outcomes)
+    # Only a stored side lets adaptive execution split the join for a patient with very many events.
+    deceased = outcome_ids(outcomes).withColumn("cohort", F.lit(DECEASED)).checkpoint()
+    coded = events.where(has_family(F.col("event_id"), families)).select("patient_id", "event_id")
+    ev = coded.join(deceased, "patient_id", "left").fillna(ALIVE, "cohort")
     grouped = ev.groupBy("cohort", family_of(F.col("event_id"), families).alias("family")).agg(
         F.expr(f"approx_top_k(event_id, {tracked}, {tracked})").alias("_top")
     )

@@ -26,8 +26,9 @@ def event_quality_report(events: DataFrame, outcomes: DataFrame, feature_map: Da
     several checks).  Event checks share one scan and one aggregation."""
     code, value, date = F.col("event_id"), F.col("value"), F.col("event_date")
     known = feature_map.select("event_id").distinct().withColumn("_mapped", F.lit(True))
-    first = first_outcomes(outcomes)
-    ev = events.join(known, "event_id", "left").join(first, "patient_id", "left")
+    # Only a stored side lets adaptive execution split the join for a patient with very many events.
+    first = first_outcomes(outcomes).checkpoint()
+    ev = events.join(first, "patient_id", "left").join(known, "event_id", "left")
     family = F.lit(False)
     for fam in ALL_FAMILIES:
         family = family | code.startswith(fam)

@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from cohortkit.operators import features, metrics
+from cohortkit.operators import approx, features, metrics, quality
 from cohortkit.plans.features import align_to_index
 from cohortkit.sources import delimited
 
@@ -47,6 +47,15 @@ def test_join_of_a_frequent_patient_is_split(spark, skewed_tables):
     assert "skew=true" in aligned._jdf.queryExecution().executedPlan().toString()
 
 
+def test_audit_and_sketch_joins_of_a_frequent_patient_are_split(spark, skewed_tables):
+    events = spark.read.parquet(f"{skewed_tables}/clinical_events.parquet")
+    outcomes = spark.read.parquet(f"{skewed_tables}/mortality_outcomes.parquet")
+    feature_map = spark.createDataFrame([("LAB0", 0)], "event_id string, feature_id int")
+    for report in (approx.approx_top_codes(events, outcomes), quality.event_quality_report(events, outcomes, feature_map)):
+        assert report.collect()
+        assert "skew=true" in report._jdf.queryExecution().executedPlan().toString()
+
+
 def test_daily_sums_give_the_same_features(spark, skewed_tables):
     events = spark.read.parquet(f"{skewed_tables}/clinical_events.parquet")
     outcomes = spark.read.parquet(f"{skewed_tables}/mortality_outcomes.parquet")
