@@ -89,6 +89,18 @@ def windowed_days(events: DataFrame, outcomes: DataFrame, days: int = OBSERVATIO
     return daily.join(index_dates(events, outcomes), "patient_id").where(before.between(0, days)).drop("index_date")
 
 
+def daily_sums(events: DataFrame) -> DataFrame:
+    """Per patient, code and day, the sum (``value``) and number (``n_events``) of values.
+    Events without a code or value share one row per day, without a code, from which index
+    dates can still be taken.  Sums of several batches can be kept side by side."""
+    value = F.when(F.col("event_id").isNotNull() & ~F.isnan("value"), F.col("value"))
+    return (
+        events.select("patient_id", F.when(value.isNotNull(), F.col("event_id")).alias("event_id"), "event_date", value.alias("value"))
+        .groupBy("patient_id", "event_id", "event_date")
+        .agg(F.sum("value").alias("value"), F.count("value").alias("n_events"))
+    )
+
+
 def _events_per_row(windowed: DataFrame) -> F.Column:
     """A row stands for one event unless it says how many."""
     return F.col("n_events") if "n_events" in windowed.columns else F.lit(1)
@@ -140,14 +152,15 @@ def normalize_by_max(encoded: DataFrame, maxima: DataFrame | None = None, value:
     """feature_value = value / max of the feature (null when the maximum is 0 or unknown).
 
     ``maxima`` may be fitted elsewhere (for example on training patients only);
-    by default it is computed from ``encoded`` itself.
+    by default it is computed from ``encoded`` itself.  A ``label`` column is kept.
     """
     m = maxima if maxima is not None else feature_maxima(encoded, value)
     joined = encoded.join(m, "feature_id", "left")
     scaled = F.when(
         F.col("max_value").isNull() | (F.col("max_value") == 0), F.lit(None).cast("double")
     ).otherwise(F.col(value).cast("double") / F.col("max_value"))
-    return joined.select("patient_id", "feature_id", scaled.alias("feature_value"))
+    label = [c for c in encoded.columns if c == "label"]
+    return joined.select("patient_id", *label, "feature_id", scaled.alias("feature_value"))
 
 
 def vocabulary_sorted(codes: DataFrame) -> DataFrame:

@@ -3,10 +3,11 @@
 All sources of a job are unioned into one stream of tagged rows, so a single
 ``foreachBatch`` sees every change in arrival order.  Each batch
 
-1. appends its raw rows to stores partitioned by a hash bucket of the entity
+1. appends its rows to stores partitioned by a hash bucket of the entity
    (patient or subject), written under the batch id so replays replace them;
+   clinical events are first added up per patient, code and day;
 2. collects the entities the batch touched;
-3. recomputes those entities from their full history in the stores, reading
+3. recomputes those entities from their history in the stores, reading
    only the store partitions of the touched buckets; and
 4. upserts the recomputed rows, or deletion markers for entities left with
    nothing, into a versioned keyed table.
@@ -59,9 +60,12 @@ def _union_fields(*schemas: T.StructType) -> list[T.StructField]:
     return list(seen.values())
 
 
-def _store(batch: DataFrame, kind: str, schema: T.StructType, key: str, path: str, batch_id: int) -> DataFrame:
+def _store(
+    batch: DataFrame, kind: str, schema: T.StructType, key: str, path: str, batch_id: int, condense=None
+) -> DataFrame:
+    """Append the batch's rows of one kind, or what ``condense`` makes of them, to a store."""
     rows = batch.where(F.col("kind") == kind).select(*schema.fieldNames())
-    rows.withColumn("bucket", bucket_of(key)).write.mode("overwrite").partitionBy("bucket").parquet(
+    (condense(rows) if condense else rows).withColumn("bucket", bucket_of(key)).write.mode("overwrite").partitionBy("bucket").parquet(
         f"{path}/version={batch_id}"
     )
     return rows
@@ -82,6 +86,16 @@ def _history(spark: SparkSession, path: str, schema: T.StructType, keys: DataFra
     return stored.join(keys, ["bucket", key], "left_semi").select(*schema.fieldNames())
 
 
+DAILY_SCHEMA = T.StructType(
+    [
+        T.StructField("patient_id", T.LongType()),
+        T.StructField("event_id", T.StringType()),
+        T.StructField("event_date", T.DateType()),
+        T.StructField("value", T.DoubleType()),
+        T.StructField("n_events", T.LongType()),
+    ]
+)
+
 FEATURE_ROW_SCHEMA = T.StructType(
     [
         T.StructField("patient_id", T.LongType()),
@@ -117,7 +131,7 @@ def refresh_family_features(
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        new_ev = _store(batch, "event", EVENT_SCHEMA, "patient_id", f"{out_dir}/events", batch_id)
+        new_ev = _store(batch, "event", EVENT_SCHEMA, "patient_id", f"{out_dir}/daily", batch_id, FT.daily_sums)
         new_out = _store(batch, "outcome", OUTCOME_SCHEMA, "patient_id", f"{out_dir}/outcomes", batch_id)
         touched = (
             new_ev.select("patient_id")
@@ -127,9 +141,12 @@ def refresh_family_features(
             .withColumn("bucket", bucket_of("patient_id"))
             .persist()
         )
-        events = _history(spark, f"{out_dir}/events", EVENT_SCHEMA, touched, "patient_id")
+        daily = _history(spark, f"{out_dir}/daily", DAILY_SCHEMA, touched, "patient_id")
         outcomes = _history(spark, f"{out_dir}/outcomes", OUTCOME_SCHEMA, touched, "patient_id")
-        windowed = FT.windowed_days(events, outcomes)
+        before = F.datediff("index_date", "event_date")
+        windowed = daily.join(C.index_dates(daily, outcomes), "patient_id").where(
+            before.between(0, FT.OBSERVATION_WINDOW_DAYS)
+        )
         encoded = FT.encode_features(FT.aggregate_by_family(windowed), fmap)
         per_patient = C.with_label(
             encoded.groupBy("patient_id").agg(
@@ -154,10 +171,7 @@ def current_family_features(spark: SparkSession, table: KeyedLog) -> DataFrame:
     long = rows.select("patient_id", "label", F.explode("features").alias("f")).select(
         "patient_id", "label", F.col("f.feature_id").alias("feature_id"), F.col("f.value").alias("value")
     )
-    scaled = FT.normalize_by_max(long.select("patient_id", "feature_id", "value"))
-    return scaled.join(long.select("patient_id", "feature_id", "label"), ["patient_id", "feature_id"]).select(
-        "patient_id", "label", "feature_id", "feature_value"
-    )
+    return FT.normalize_by_max(long)
 
 
 ADMISSION_SCHEMA = T.StructType(
