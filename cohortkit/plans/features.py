@@ -208,12 +208,14 @@ def ordered_export(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def kfold_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five contiguous folds of the labelled patients in patient order."""
-    return S.kfold_assign(patient_labels(spark, data_dir), 5)
+    patients = save_and_reload(patient_labels(spark, data_dir), job_dir(spark, "labelled_patients"))
+    return S.kfold_assign(patients, 5)
 
 
 def shuffle_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five keyed random 80/20 splits of the labelled patients (seed 0)."""
-    return S.shuffle_splits(patient_labels(spark, data_dir), 5, 0.2, 0)
+    patients = save_and_reload(patient_labels(spark, data_dir), job_dir(spark, "labelled_patients"))
+    return S.shuffle_splits(patients, 5, 0.2, 0)
 
 
 # ---------------------------------------------------------------- oracle SQL
