@@ -151,8 +151,8 @@ def _candidates(members: DataFrame, described: DataFrame, percent: int) -> DataF
 
 
 def _sets_of(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    """(set_key, n, shingles) of the texts of the ``wanted`` doc_ids and of a few others, which a
-    presence table of fixed size cannot tell from them."""
+    """(set_key, n, shingles), once for each set, of the texts of the ``wanted`` doc_ids and of a
+    few others, which a presence table of fixed size cannot tell from them."""
     cell = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_CELLS))
     present = np.zeros(FILTER_CELLS, dtype=bool)
     present[wanted.select(cell.alias("cell")).distinct().toPandas()["cell"].to_numpy(dtype=np.int64)] = True
@@ -168,12 +168,12 @@ def _sets_of(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
             )
 
     texts = docs.where("doc_id IS NOT NULL").select("text", cell.alias("cell"))
-    return texts.mapInArrow(hashed, "set_key long, n long, shingles binary")
+    return texts.mapInArrow(hashed, "set_key long, n long, shingles binary").dropDuplicates(["set_key"])
 
 
 def _links(members: DataFrame, sets: DataFrame, percent: int, tile: int) -> DataFrame:
     """Links (a, b) between the keys of similar sets of a neighbourhood, in tiles of ``tile`` shingles."""
-    sized = members.join(sets.select("set_key", "n").distinct(), "set_key")
+    sized = members.join(sets.select("set_key", "n"), "set_key")
     rows = _tiled(sized, F.col("n"), tile).join(sets.select("set_key", "shingles"), "set_key")
 
     def compare(table: pa.Table) -> pa.Table:

@@ -67,6 +67,15 @@ def test_near_duplicates_match_all_pairs(docs, texts, width, percent, tile):
     assert got == jaccard_groups(texts, width, percent)
 
 
+def test_copies_of_a_text_are_compared_once(spark):
+    text = " ".join(WORDS[:100])
+    rows = spark.createDataFrame([(1, text)] * 50 + [(2, text + " more")], "doc_id long, text string").repartition(4)
+    work_dir = job_dir(spark, "test")
+    got = near_duplicates(rows, work_dir=work_dir).collect()
+    assert sorted((r.doc_id, r.component_id) for r in got) == [(1, 1)] * 50 + [(2, 1)]
+    assert spark.read.parquet(f"{work_dir}/sets").count() == 2
+
+
 def test_exact_duplicates_and_later_batches(spark, docs, texts):
     index = exact_dedup.new_index(spark)
     same = {}
