@@ -4,8 +4,8 @@
 
 Each stage takes ``(spark, docs, data_dir)``, where ``docs`` are the rows that the stage before it
 kept, and returns the rows that stay with all columns of ``documents``; the last returns packed
-pieces.  ``data_dir`` holds ``documents`` and the tables that stages consult.  Stages identify rows by
-doc_id, which must be unique; rows without one are dropped by the first stage.
+pieces.  ``data_dir`` holds ``documents`` and the tables that stages consult.  Stages tell rows apart
+by their text, so a doc_id may be missing or repeated.
 """
 
 from __future__ import annotations
@@ -13,10 +13,11 @@ from __future__ import annotations
 import os
 import sys
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from cohortkit.llm.decontamination import find_benchmark_items
-from cohortkit.llm.exact_dedup import deduplicate, new_index
+from cohortkit.llm.exact_dedup import text_digest
 from cohortkit.llm.near_duplicates import near_duplicates
 from cohortkit.llm.packing import byte_tokenizer, pack
 from cohortkit.llm.quality import keep_good
@@ -24,26 +25,54 @@ from cohortkit.tables import read_table
 from cohortkit.workspace import job_dir, save_and_reload
 
 
+#: The column that holds a hash of the text while a stage looks for rows to drop.
+KEY = "_text_key"
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs.withColumn(KEY, F.xxhash64("text"))
+
+
+def _by_key(docs: DataFrame) -> DataFrame:
+    """The texts of keyed rows, with the key as their doc_id."""
+    return docs.select(F.col(KEY).alias("doc_id"), "text")
+
+
+def _one_of_each(docs: DataFrame, same: list[Column | str], order: Column) -> DataFrame:
+    """The first row in ``order`` of those that agree in ``same``."""
+    place = F.row_number().over(Window.partitionBy(*same).orderBy(order, "text"))
+    return docs.withColumn("_place", place).where("_place = 1").drop("_place")
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop texts that the quality classifier rejects."""
     return keep_good(docs, read_table(spark, data_dir, "labels")).where("doc_id IS NOT NULL")
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one row of each text."""
-    return docs.join(deduplicate(docs, new_index(spark)).where("NOT kept").select("doc_id"), "doc_id", "left_anti")
+    """Keep one row of each text, that with the largest doc_id."""
+    return _one_of_each(docs, [text_digest("text")], F.desc_nulls_last("doc_id"))
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each group of near-duplicates."""
-    groups = near_duplicates(docs)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti")
+    """Keep the document with the smallest doc_id of each group of near-duplicates."""
+    docs = _keyed(docs)
+    groups = near_duplicates(_by_key(docs)).where("doc_id <> component_id")
+    groups = groups.select(F.col("doc_id").alias(KEY), "component_id").distinct()
+    groups = save_and_reload(groups, job_dir(spark, "similar"))
+    groups = groups.union(groups.select("component_id", "component_id").distinct())
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", KEY)
+    firsts = docs.select(KEY, "doc_id").join(groups, KEY).groupBy("component_id").agg(F.min(rank)[KEY].alias("first"))
+    others = groups.join(firsts, "component_id").where(F.col(KEY) != F.col("first"))
+    kept = _one_of_each(docs, [KEY, "text"], F.asc_nulls_last("doc_id"))
+    return kept.join(others.select(KEY), KEY, "left_anti").drop(KEY)
 
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    found = find_benchmark_items(docs, read_table(spark, data_dir, "benchmark"))
-    return docs.join(found.select("doc_id"), "doc_id", "left_anti")
+    docs = _keyed(docs)
+    found = find_benchmark_items(_by_key(docs), read_table(spark, data_dir, "benchmark"))
+    return docs.join(found.select(F.col("doc_id").alias(KEY)), KEY, "left_anti").drop(KEY)
 
 
 def pack_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
