@@ -46,7 +46,7 @@ def _one_of_each(docs: DataFrame, same: list[Column | str], order: Column) -> Da
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop texts that the quality classifier rejects."""
-    return keep_good(docs, read_table(spark, data_dir, "labels")).where("doc_id IS NOT NULL")
+    return keep_good(docs, read_table(spark, data_dir, "labels"))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

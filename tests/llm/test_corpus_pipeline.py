@@ -28,6 +28,10 @@ def kept(spark, stage, data_dir, rows):
     return sorted(((r.doc_id, r.text) for r in result.collect()), key=str)
 
 
+def test_good_texts_without_an_id_stay(spark, data_dir):
+    assert kept(spark, stages.keep_good_texts, data_dir, [(1, A), (None, B)]) == sorted([(1, A), (None, B)], key=str)
+
+
 def test_one_row_of_each_text_stays(spark, data_dir):
     rows = [(1, A), (1, A), (1, B), (2, B.upper()), (None, C), (None, C), (None, D), (3, D), (4, None), (5, "")]
     want = sorted([(1, A), (2, B.upper()), (None, C), (3, D), (5, "")], key=str)
