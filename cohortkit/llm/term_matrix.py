@@ -15,7 +15,7 @@ from cohortkit.llm.arrays import slices
 from cohortkit.workspace import save_and_reload
 
 #: Text bytes of one shard; a longer text is a shard of its own.
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 4 << 20
 
 
 def _split(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:

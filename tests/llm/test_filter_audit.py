@@ -83,7 +83,7 @@ def test_no_documents_give_no_rows(spark):
     assert audit_filters(spark.createDataFrame([], SCHEMA), marks).count() == 0
 
 
-@pytest.mark.parametrize("shard_bytes", [300, 16 << 20])
+@pytest.mark.parametrize("shard_bytes", [300, 4 << 20])
 def test_matrix_holds_the_words_of_each_text(spark, shard_bytes):
     texts = {k: text for k, (_, _, text) in enumerate(made_up_rows()) if not text or len(text) < 10_000}
     work_dir = job_dir(spark, "test")
