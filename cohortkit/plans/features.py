@@ -55,10 +55,16 @@ def align_to_index(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return FT.align_to_index(ev, index)
 
 
+def windowed_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Events 0 to 2000 days before the index date, joined when they are read.  The index dates
+    are stored first, so that the join can split a patient with very many events."""
+    return FT.observation_window(align_to_index(spark, data_dir, out_dir))
+
+
 def observation_window(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Events 0 to 2000 days before the index date; also written as a headed file."""
     out = job_dir(spark, "observation_window", out_dir)
-    windowed = save_and_reload(FT.windowed_events(*_ev(spark, data_dir)), f"{out}/table")
+    windowed = save_and_reload(windowed_events(spark, data_dir, f"{out}/index_dates"), f"{out}/table")
     IO.write_csv(windowed, f"{out}/windowed_events")
     return windowed
 

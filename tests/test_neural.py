@@ -9,6 +9,8 @@ import numpy as np
 import pytest
 
 from cohortkit.operators import neural as N
+from cohortkit.operators import signal_training as ST
+from cohortkit.plans import signals as PG
 from tests.conftest import data_root
 
 
@@ -183,7 +185,7 @@ def test_seizure_network_learns_and_keeps_every_epoch(spark, tmp_path):
     assert curve[(100, "train")].loss < curve[(1, "train")].loss
     best = max(range(1, 101), key=lambda e: (curve[(e, "validation")].accuracy, -e))
     params = N.load_params(spark.read.parquet(f"{out}/best_model"))
-    kept = N.score_epochs(PG.prepared_signals(spark, path)[0].where("split = 'validation'"), params, {best: params})
+    kept = N.score_epochs(PG.prepared_signals(spark, path)[0].where("split = 'validation'"), params, {best: params}, ST.MLP.logits)
     assert kept.first()["accuracy"] == pytest.approx(curve[(best, "validation")].accuracy)
 
 
@@ -195,3 +197,58 @@ def test_visit_scores_of_all_splits(spark):
     subjects = {r[0] for r in spark.read.parquet(f"{path}/admissions.parquet").select("subject_id").collect()}
     assert len(rows) == len(subjects) and {r.subject_id for r in rows} == subjects
     assert all(0 <= r.mortality <= 1 for r in rows)
+
+
+def test_small_network_predicts_every_test_segment(spark):
+    path = os.path.join(data_root(), "sf0.01")
+    segments = spark.read.parquet(f"{path}/eeg_segments.parquet").where("split = 'test'").select("segment_id", "y").distinct()
+    labels = {r.segment_id: r.y - 1 for r in segments.collect()}
+    rows = PG.mlp_classifier(spark, path).collect()
+    assert len(rows) == len(labels) and {r.segment_id: r.label for r in rows} == labels
+    assert sum(r.label == r.prediction for r in rows) >= 0.5 * len(rows)
+    assert {r.prediction for r in rows} <= set(range(5))
+
+
+class KeepAll:
+    """Draws that drop no unit."""
+
+    def random(self, shape):
+        return np.ones(shape)
+
+
+@pytest.mark.parametrize("network", [ST.MLP, ST.CNN, ST.LSTM], ids=lambda n: n.arch)
+def test_signal_gradients_match_finite_differences(network):
+    rng = np.random.default_rng(2)
+    p, x, y = network.start(178, 5), rng.normal(size=(4, 178)), np.array([0, 1, 4, 4])
+    assert network.logits(x, p) == pytest.approx(N.signal_logits(x, p, network.arch))
+    N.check_signal_params(p, network.arch, 178, 5)
+    _, gradients = network.gradients(x, y, p, KeepAll())
+    assert set(gradients) == set(p)
+    for name in p:
+        at = tuple(rng.integers(0, size) for size in p[name].shape)
+        losses = []
+        for step in (1e-5, -1e-5):
+            moved = p | {name: p[name].copy()}
+            moved[name][at] += step
+            losses.append(N.cross_entropy(network.gradients(x, y, moved, KeepAll())[0], y).mean())
+        assert gradients[name][at] == pytest.approx((losses[0] - losses[1]) / 2e-5, abs=1e-7)
+
+
+def test_convolutional_training_job(spark, tmp_path):
+    path, out = os.path.join(data_root(), "sf0.01"), str(tmp_path / "cnn")
+    rows = PG.seizure_cnn_training(spark, path, out, epochs=25).collect()
+    assert sum(r.label == r.prediction for r in rows) >= 0.7 * len(rows)
+    curve = spark.read.parquet(f"{out}/curve").collect()
+    assert sorted(r.epoch for r in curve if r.split == "validation") == list(range(1, 26))
+    scored = PG.score_with_network(spark, path, spark.read.parquet(f"{out}/best_model"), "cnn")
+    again = {r.segment_id: r.prediction for r in scored.collect()}
+    assert all(again[r.segment_id] in (r.prediction, None) for r in rows)
+    assert sum(r.share for r in spark.read.parquet(f"{out}/confusion_matrix").collect()) == pytest.approx(5, abs=0.01)
+
+
+def test_recurrent_training_job(spark, tmp_path):
+    path, out = os.path.join(data_root(), "sf0.001"), str(tmp_path / "lstm")
+    rows = PG.seizure_lstm_training(spark, path, out, epochs=2).collect()
+    segments = spark.read.parquet(f"{path}/eeg_segments.parquet").where("split = 'test'").select("segment_id").distinct()
+    assert len(rows) == segments.count() and all(0 <= r.prediction <= 4 for r in rows)
+    N.check_signal_params(N.load_params(spark.read.parquet(f"{out}/best_model")), "lstm", 178, 5)

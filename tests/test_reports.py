@@ -106,3 +106,15 @@ def test_cv_kfold_laws(spark):
     for r in rows:
         assert 0 <= r.accuracy <= 1
         assert r.auc is None or 0 <= r.auc <= 1
+
+
+def test_random_splits_and_their_mean(spark):
+    path = os.path.join(data_root(), "sf0.001")
+    patients = PR._cv_samples(spark, path).count()
+    rounds = PR.cv_shuffle(spark, path).collect()
+    assert [r.n_test for r in rounds] == [-(-patients // 5)] * 5
+    assert {r.iteration for r in rounds} == set(range(5))
+    assert all(0 <= r.accuracy <= 1 and (r.auc is None or 0 <= r.auc <= 1) for r in rounds)
+    report = {r.scheme: r for r in PR.cross_validation_report(spark, path).collect()}
+    assert {name: r.n_rounds for name, r in report.items()} == {"kfold": 5, "shuffle": 5}
+    assert report["shuffle"].mean_accuracy == pytest.approx(sum(r.accuracy for r in rounds) / 5)

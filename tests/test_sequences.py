@@ -68,3 +68,20 @@ def test_signal_shapes(spark):
     assert read_signals(df, 3, shape="row").first().signal == [[1.0, 2.0, 3.0]]
     assert read_signals(df, 3, shape="column").first().signal == [[1.0], [2.0], [3.0]]
     assert read_signals(df, 3).first().label == 1
+
+
+def test_saved_tables_load_back_unchanged(spark, duck, tmp_path):
+    path, out = os.path.join(data_root(), "sf0.01"), str(tmp_path / "saved")
+    for _ in range(2):  # the second run replaces the first
+        counts = {r.name: r.n_rows for r in PQ.save_load_artifacts(spark, path, out).collect()}
+    assert_same_rows(PQ.load_artifact(spark, out, "vocabulary"), duck(path), PQ.VOCABULARY_FIRST_SEEN_SQL)
+    for split in PQ.SPLITS:
+        stored = PQ.load_artifact(spark, out, f"sequences_{split}")
+        assert_same_rows(stored, duck(path), f"SELECT * FROM ({PQ.VISIT_SEQUENCES_SQL}) WHERE split = '{split}'")
+        assert counts[f"sequences_{split}"] == stored.count() > 0
+    assert set(counts) == {"vocabulary", *(f"sequences_{split}" for split in PQ.SPLITS)}
+
+
+def test_saved_build_returns_every_sequence(spark, duck):
+    path = os.path.join(data_root(), "sf0.01")
+    assert_same_rows(PQ.visit_sequence_build(spark, path), duck(path), f"SELECT subject_id, split, label, visits FROM ({PQ.VISIT_SEQUENCES_SQL})")

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from cohortkit.operators import approx, features, metrics, quality
-from cohortkit.plans.features import align_to_index
+from cohortkit.plans.features import align_to_index, windowed_events
 from cohortkit.sources import delimited
 
 DAY = dt.date(2015, 1, 1)
@@ -41,10 +41,11 @@ def skewed_tables(spark, tmp_path):
         spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
-def test_join_of_a_frequent_patient_is_split(spark, skewed_tables):
-    aligned = align_to_index(spark, skewed_tables)
-    assert len(aligned.collect()) == 60_000
-    assert "skew=true" in aligned._jdf.queryExecution().executedPlan().toString()
+@pytest.mark.parametrize("job", [align_to_index, windowed_events])
+def test_join_of_a_frequent_patient_is_split(spark, skewed_tables, job):
+    rows = job(spark, skewed_tables)
+    assert len(rows.collect()) == 60_000
+    assert "skew=true" in rows._jdf.queryExecution().executedPlan().toString()
 
 
 def test_audit_and_sketch_joins_of_a_frequent_patient_are_split(spark, skewed_tables):
