@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortkit.functions.codes import ALL_FAMILIES
@@ -21,6 +21,19 @@ def duplicate_rows(events: DataFrame) -> DataFrame:
     )
 
 
+def skew_profile(events: DataFrame) -> DataFrame:
+    """Rows per patient and day (a null day is one), of the patient, and of all groups that are at
+    least as large.  Sizes are far fewer than rows: n rows have at most sqrt(2 n) different ones, so
+    their table fits every task."""
+    groups = events.groupBy("patient_id", "event_date").agg(F.count("*").alias("n_rows")).checkpoint()
+    larger = Window.orderBy(F.desc("n_rows")).rowsBetween(Window.unboundedPreceding, 0)
+    sizes = groups.groupBy("n_rows").agg(F.sum("n_rows").alias("held"))
+    sizes = sizes.select("n_rows", F.sum("held").over(larger).alias("rows_at_least"))
+    patient_rows = F.sum("n_rows").over(Window.partitionBy("patient_id")).alias("patient_rows")
+    rows = groups.select("patient_id", "event_date", "n_rows", patient_rows)
+    return rows.join(F.broadcast(sizes), "n_rows").select("patient_id", "event_date", "n_rows", "patient_rows", "rows_at_least")
+
+
 def event_quality_report(events: DataFrame, outcomes: DataFrame, feature_map: DataFrame) -> DataFrame:
     """One row per check with the number of rows it flags (a row can be flagged by
     several checks).  Event checks share one scan and one aggregation."""

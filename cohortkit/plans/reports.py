@@ -19,6 +19,7 @@ from cohortkit.plans.cohorts import COHORT_STATISTICS_SQL
 from cohortkit.plans.features import _COUNTS, _FAMILY, _PAIR_TEXT, INDEX_DATES_SQL
 from cohortkit.sources import catalog
 from cohortkit.sources import delimited as IO
+from cohortkit.sources.durable import COHORT_VIEWS, attach_tables, store_tables
 from cohortkit.workspace import job_dir, save_and_reload
 
 
@@ -32,6 +33,22 @@ def register_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.table_counts(spark)
 
 
+def durable_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the event and outcome tables and the cohort views in a folder, and count what a later
+    session finds there."""
+    out = job_dir(spark, "durable_tables", out_dir)
+    events, outcomes = _ev(spark, data_dir)
+    store_tables({"events": events, "mortality": outcomes}, COHORT_VIEWS, f"{out}/tables")
+    later = spark.newSession()
+    kinds = attach_tables(later, f"{out}/tables")
+    counts = [
+        f"SELECT '{name}' AS name, '{kind}' AS kind, count(*) AS n_rows, count(DISTINCT patient_id) AS n_patients FROM {name}"
+        for name, kind in kinds.items()
+    ]
+    later.sql(" UNION ALL ".join(counts)).write.mode("overwrite").parquet(f"{out}/counts")
+    return spark.read.parquet(f"{out}/counts")
+
+
 def cohort_statistics_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Cohort statistics job: register the tables and cohort views, write each
     statistic and the top-five code lists to report folders, return one row per cohort."""
@@ -293,6 +310,14 @@ UNION ALL SELECT 'alive_events', count(*) FROM clinical_events e
   WHERE NOT EXISTS (SELECT 1 FROM mortality_outcomes o WHERE o.patient_id = e.patient_id)"""
 
 
+DURABLE_TABLES_SQL = """WITH dead AS (SELECT DISTINCT patient_id FROM mortality_outcomes WHERE patient_id IS NOT NULL),
+named AS (
+  SELECT 'events' AS name, 'table' AS kind, patient_id FROM clinical_events
+  UNION ALL SELECT 'mortality', 'table', patient_id FROM mortality_outcomes
+  UNION ALL SELECT 'dead_events', 'view', patient_id FROM clinical_events SEMI JOIN dead USING (patient_id)
+  UNION ALL SELECT 'alive_events', 'view', patient_id FROM clinical_events ANTI JOIN dead USING (patient_id))
+SELECT name, kind, count(*) AS n_rows, count(DISTINCT patient_id) AS n_patients FROM named GROUP BY 1, 2"""
+
 COHORT_STATISTICS_REPORT_SQL = COHORT_STATISTICS_SQL
 WRITE_DELIMITED_SQL = INDEX_DATES_SQL
 
