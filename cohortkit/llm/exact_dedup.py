@@ -21,35 +21,45 @@ def text_digest(text: Column | str) -> Column:
 
 
 class DigestIndex:
-    """A table of the digests seen so far, bucketed and sorted by digest.
+    """A table of the digests seen so far, bucketed and sorted by digest, and kept by batch.
 
-    A later batch is only shuffled itself: the index side of the merge join is read in place.
-    ``name`` is a table of the session's catalog, which must keep it for use by later sessions;
-    the rows lie in the warehouse folder.  One writer at a time.
+    A later batch is only shuffled itself: the index side of the merge join is read in place.  A batch
+    that runs again is compared with all others and takes the place of its first run.  ``name`` is a
+    table of the session's catalog, which must keep it for use by later sessions; the rows lie in the
+    warehouse folder.  One writer at a time.
     """
 
     def __init__(self, spark: SparkSession, name: str, buckets: int = BUCKETS):
         self.spark, self.name, self.buckets = spark, name, buckets
 
-    def add(self, digests: DataFrame) -> None:
-        """Append (text_sha256, keep_id) rows, which :meth:`unseen` must have returned."""
-        writer = digests.select("text_sha256", "keep_id").repartition(self.buckets, "text_sha256").write
-        writer.bucketBy(self.buckets, "text_sha256").sortBy("text_sha256").mode("append").saveAsTable(self.name)
-
-    def read(self) -> DataFrame | None:
-        return self.spark.table(self.name) if self.spark.catalog.tableExists(self.name) else None
-
-    def unseen(self, digests: DataFrame) -> DataFrame:
-        """The rows whose digest the index lacks."""
-        known = self.read()
+    def add(self, digests: DataFrame, batch: str) -> None:
+        """Store the (text_sha256, keep_id) rows that :meth:`unseen` returned for this batch."""
+        rows = digests.select("text_sha256", "keep_id").repartition(self.buckets, "text_sha256")
+        if self.spark.catalog.tableExists(self.name):
+            named = batch.replace("\\", "\\\\").replace("'", "\\'")
+            into = f"INSERT OVERWRITE {self.name} PARTITION (batch = '{named}')"
+            self.spark.sql(into + " SELECT text_sha256, keep_id FROM {rows}", rows=rows)
+        else:
+            rows = rows.withColumn("batch", F.lit(batch))
+            rows.write.partitionBy("batch").bucketBy(self.buckets, "text_sha256").sortBy("text_sha256").saveAsTable(self.name)
+
+    def others(self, batch: str) -> DataFrame | None:
+        """What other batches stored, if any did."""
+        if not self.spark.catalog.tableExists(self.name):
+            return None
+        return self.spark.table(self.name).where(F.col("batch") != batch)
+
+    def unseen(self, digests: DataFrame, batch: str) -> DataFrame:
+        """The rows whose digest no other batch has."""
+        known = self.others(batch)
         if known is None:
             return digests
         return digests.join(known.select("text_sha256").hint("merge"), "text_sha256", "left_anti")
 
 
-def deduplicate(docs: DataFrame, index: DigestIndex, work_dir: str | None = None) -> DataFrame:
+def deduplicate(docs: DataFrame, index: DigestIndex, batch: str | None = None, work_dir: str | None = None) -> DataFrame:
     """Mark the one row to keep of each text that neither ``docs`` nor the index had before,
-    and append the new digests to the index.
+    and add the new digests to the index.
 
     Texts are equal when they are the same after lower-casing A-Z only.  Of equal texts in
     ``docs`` (doc_id long, text string), the row with the largest doc_id stays; where the index
@@ -57,22 +67,26 @@ def deduplicate(docs: DataFrame, index: DigestIndex, work_dir: str | None = None
     one row per row of ``docs``: doc_id, keep_id, group_size (equal texts in ``docs``), kept and
     text_sha256.
 
+    ``batch`` names these documents.  A job that was lost before its result was stored can run again
+    under the same name and returns the same rows; without a name, every run counts as new.
+
     Null and empty texts are equal.  A row without a doc_id stays only if all rows of its text
     lack one, and keep_id is then null; of repeated rows with the largest doc_id, all count as
     that one document.  Further columns are ignored, and an empty table gives an empty result.
     """
+    batch = batch or uuid.uuid4().hex
     work_dir = work_dir or job_dir(docs.sparkSession, "exact_dedup")
     rows = save_and_reload(docs.select("doc_id", text_digest("text").alias("text_sha256")), f"{work_dir}/digests")
     groups = rows.groupBy("text_sha256").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    fresh = save_and_reload(index.unseen(groups), f"{work_dir}/fresh")
-    known = index.read()
+    fresh = save_and_reload(index.unseen(groups, batch), f"{work_dir}/fresh")
+    known = index.others(batch)
     if known is None:
         groups = fresh.withColumn("is_new", F.lit(True))
     else:
         earlier = known.join(groups.select("text_sha256", "group_size").hint("merge"), "text_sha256")
         earlier = save_and_reload(earlier.select("text_sha256", "keep_id", "group_size"), f"{work_dir}/earlier")
         groups = fresh.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
-    index.add(fresh)
+    index.add(fresh, batch)
     return rows.join(groups, "text_sha256").select(
         "doc_id",
         "keep_id",
@@ -88,5 +102,13 @@ def new_index(spark: SparkSession) -> DigestIndex:
 
 
 def deduplicated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which rows of ``documents`` stay when they are the first batch of a new index."""
-    return deduplicate(read_table(spark, data_dir, "documents"), new_index(spark))
+    """Which rows of ``documents`` stay when they reach a new index in two batches, the upper half of
+    the ids first, so that of equal texts the largest doc_id stays.  group_size counts both batches."""
+    docs, index = read_table(spark, data_dir, "documents"), new_index(spark)
+    middle = docs.agg(F.expr("min(doc_id) + (max(doc_id) - min(doc_id)) div 2")).first()[0]
+    is_upper = F.coalesce(F.col("doc_id") > F.lit(middle), F.lit(False))
+    batches = [deduplicate(docs.where(rows), index, name) for name, rows in (("upper", is_upper), ("lower", ~is_upper))]
+    sizes = [batch.select("text_sha256", "group_size").distinct() for batch in batches]
+    total = sizes[0].union(sizes[1]).groupBy("text_sha256").agg(F.sum("group_size").alias("group_size"))
+    found = batches[0].union(batches[1]).drop("group_size").join(total, "text_sha256")
+    return found.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -43,6 +44,11 @@ SIDE_NAMES = frozenset(
     " search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 MAIN_ELEMENTS = frozenset(["article", "main"])
+#: Words before a name that say what the page has, not what the element is.
+HAVING = frozenset("has with without no".split())
+#: How firmly an element is page furniture: a form may wrap a whole page, and so may any other element
+#: around <main>, but nothing among comments is the article.
+WRAPPER, FURNITURE, COMMENTS = 1, 2, 3
 MAIN_NAMES = frozenset("article content entry main post story".split())
 
 FEATURES = ("words", "link_share", "words_before", "links_before", "words_after", "links_after", "in_side", "in_main")
@@ -59,7 +65,8 @@ class _Block:
 def text_blocks(page: str) -> tuple[list[str], np.ndarray]:
     """The non-empty text blocks of a page in order, and a row of FEATURES for each."""
     blocks, block = [], _Block()
-    open_elements: list[tuple[str, bool, bool]] = []
+    open_elements: list[tuple[str, int, bool]] = []
+    open_names: Counter[str] = Counter()
     in_link, end = False, 0
 
     def add(text: str) -> None:
@@ -71,8 +78,8 @@ def text_blocks(page: str) -> tuple[list[str], np.ndarray]:
     def cut() -> None:
         nonlocal block
         blocks.append(block)
-        side, main = open_elements[-1][1:] if open_elements else (False, False)
-        block = _Block(in_side=side, in_main=main)
+        side, main = open_elements[-1][1:] if open_elements else (0, False)
+        block = _Block(in_side=side > 0, in_main=main)
 
     for found in _MARKUP.finditer(page):
         add(page[end : found.start()])
@@ -87,23 +94,31 @@ def text_blocks(page: str) -> tuple[list[str], np.ndarray]:
                 cut()
             continue
         if closing:
-            at = next((k for k in range(len(open_elements) - 1, -1, -1) if open_elements[k][0] == name), None)
-            if at is not None:
-                del open_elements[at:]
+            while open_names[name]:  # an end tag without a start tag closes nothing
+                last = open_elements.pop()[0]
+                open_names[last] -= 1
+                if last == name:
+                    break
             in_link = False
         else:
             if name in CLOSED_BY_NEXT and open_elements and open_elements[-1][0] in CLOSED_BY_NEXT:
                 if name == open_elements[-1][0] or open_elements[-1][0] == "p":
-                    open_elements.pop()
-            side, main = open_elements[-1][1:] if open_elements else (False, False)
+                    open_names[open_elements.pop()[0]] -= 1
+            side, main = open_elements[-1][1:] if open_elements else (0, False)
             if name not in ("html", "body"):
                 values = " ".join("".join(x) for x in _NAMES.findall(found[4])) if found[4] else ""
                 parts = {x.lower() for x in _NAME_PARTS.findall(values)}
                 main = main or name in MAIN_ELEMENTS or bool(parts & MAIN_NAMES)
-                # A "with-sidebar" on the article itself says nothing about its text.
-                side = side or name in SIDE_ELEMENTS or bool(parts & SIDE_NAMES and not parts & MAIN_NAMES)
-                side = side or bool(parts & {"comment", "comments"})
+                if side == WRAPPER and name in MAIN_ELEMENTS or side == FURNITURE and name == "main":
+                    side = 0
+                if parts & {"comment", "comments"}:
+                    side = COMMENTS
+                elif name in SIDE_ELEMENTS:
+                    side = max(side, WRAPPER if name == "form" else FURNITURE)
+                elif parts & SIDE_NAMES and not parts & (MAIN_NAMES | HAVING):
+                    side = max(side, FURNITURE)
             open_elements.append((name, side, main))
+            open_names[name] += 1
         cut()
     add(page[end:])
     cut()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import json
 import os
 from collections.abc import Callable, Iterator
 
@@ -19,6 +20,8 @@ from cohortkit.workspace import job_dir
 #: How the byte-level vocabulary splits a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+#: The same vocabulary with its special tokens.
+ADDED_FILE = "byte_bpe_50k.json"
 END_OF_TEXT = 1
 
 OPEN_WINDOWS = 16
@@ -36,16 +39,19 @@ _encodings: dict[int, tiktoken.Encoding] = {}
 
 def byte_tokenizer(tokenizer_dir: str) -> Callable[[str], np.ndarray]:
     """A function from a text to its token ids.  The vocabulary is read here, once, and travels
-    with the function, so that executors need no copy of the file."""
+    with the function, so that executors need no copy of the file.  A text that holds the name of
+    a special token has that token there."""
     with open(os.path.join(tokenizer_dir, RANKS_FILE), "rb") as file:
         lines = file.read()
+    with open(os.path.join(tokenizer_dir, ADDED_FILE), encoding="utf-8") as file:
+        special = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
 
     def encode(text: str) -> np.ndarray:
         key = hash(lines)
         if key not in _encodings:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines.splitlines())}
-            _encodings[key] = tiktoken.Encoding("bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        return _encodings[key].encode_to_numpy(text, disallowed_special=())
+            _encodings[key] = tiktoken.Encoding("bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+        return _encodings[key].encode_to_numpy(text, allowed_special="all")
 
     return encode
 

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import uuid
 
 import numpy as np
@@ -32,7 +33,7 @@ def texts():
         for place in draw.sample(range(120), changed % 7):
             copy[place] = "changed"
         out.append(" ".join(copy))
-    return [*out, out[0], out[0].upper(), "", None, " \n ", "É é 漢字 🙂", "one", "x" * 50_000, "a b " * 20_000]
+    return [*out, out[0], out[0].upper(), "", None, " \n ", "É é 漢字 🙂", "one", "x" * 50_000, "a b " * 20_000, "a<|endoftext|>b"]
 
 
 @pytest.fixture(scope="module")
@@ -92,6 +93,24 @@ def test_exact_duplicates_and_later_batches(spark, docs, texts):
     assert got == {(900, max(same[texts[0]]), False), (901, 901, True), (None, 901, False), (None, None, True)}
 
 
+def test_a_repeated_batch_keeps_its_rows(spark, texts):
+    index, schema = exact_dedup.new_index(spark), "doc_id long, text string"
+    first = spark.createDataFrame([(1, "a"), (2, "b")], schema)
+    second = spark.createDataFrame([(3, "B"), (4, "c"), (5, "C")], schema)
+    kept = lambda docs, batch: {r.doc_id for r in exact_dedup.deduplicate(docs, index, batch).collect() if r.kept}
+    for _ in range(2):
+        assert kept(first, "monday") == {1, 2}
+    for _ in range(2):
+        assert kept(second, "it's tuesday") == {5}
+    assert kept(first, None) == set()
+
+
+def test_documents_in_two_batches(spark, docs, tmp_path):
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    want = {tuple(r) for r in exact_dedup.deduplicate(docs, exact_dedup.new_index(spark)).collect()}
+    assert {tuple(r) for r in exact_dedup.deduplicated_documents(spark, str(tmp_path)).collect()} == want
+
+
 def test_packed_ids_are_whole_and_in_order(spark, docs, texts):
     encode = byte_tokenizer(os.environ["TOKENIZER_DIR"])
     from tokenizers import Tokenizer
@@ -136,6 +155,39 @@ def test_benchmark_items_are_found_with_replaced_words(spark, docs, texts):
     assert {(r.doc_id, r.item_id, 20 - r.matched_words) for r in found.collect()} == {(1000 + k, k, k % 4) for k in range(20)}
 
 
+def test_parts_of_benchmark_items_are_found(spark):
+    draw = random.Random(6)
+    long, other = (draw.sample(WORDS, 40) for _ in range(2))
+    rest = " ".join(draw.choices(WORDS, k=300))
+    texts = {
+        1: f"{rest} {' '.join(long[:24])} {rest}",
+        2: f"{rest} {' '.join([*long[:20], 'added', *long[20:]])}",
+        3: f"{' '.join([*long[:11], *long[14:26], *long[27:]])} {rest}",
+        4: f"{rest} {' '.join(long[:10])} {rest} {' '.join(other[20:30])}",
+        5: "the Short item!",
+        6: "short the item",
+        7: " ".join(long[30:] + long[:10]),
+    }
+    items = spark.createDataFrame([(1, " ".join(long)), (2, " ".join(other)), (3, "short item"), (4, "")], "item_id long, text string")
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {(r.doc_id, r.item_id): r for r in decontamination.find_benchmark_items(docs, items).collect()}
+    assert set(found) == {(1, 1), (2, 1), (3, 1), (5, 3)}
+    assert (found[1, 1].longest_run, found[2, 1].matched_words, found[3, 1].matched_words) == (24, 40, 36)
+
+
+def test_every_long_quotation_is_found(spark, docs, texts):
+    """Against all pairs of runs of 13 words."""
+    draw, runs = random.Random(7), lambda text: {tuple(w[k : k + 13]) for w in [re.findall(r"\w+", text.lower())] for k in range(len(w) - 12)}
+    items = []
+    for k in range(40):
+        words = (draw.choice([t for t in texts[:60] if len(t.split()) > 30])).split()
+        begin, size = draw.randrange(len(words) - 20), draw.randrange(8, 20)
+        items.append((k, " ".join(draw.choices(WORDS, k=20) + words[begin : begin + size] + draw.choices(WORDS, k=20))))
+    found = decontamination.find_benchmark_items(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    want = {(d, k) for d, text in enumerate(texts) for k, item in items if runs(text or "") & runs(item)}
+    assert want and {(r.doc_id, r.item_id) for r in found} == want
+
+
 def test_languages_of_held_out_texts(spark, docs):
     draw = random.Random(1)
     sounds = {"aa": ["ka", "lo", "mi"], "bb": ["sch", "ung", "ei"], "cc": ["ção", "ñe", "ü"]}
@@ -172,12 +224,31 @@ def test_main_text_of_pages(spark):
         (None, ""),
         ("", ""),
         ("<article><p>Open <b>end", "Open end"),
+        ("<form><nav>Menu</nav><article><p>In a form</p></article><input></form>", "In a form"),
+        ("<div class='page with-sidebar'><div class=sidebar><p>Not this</p></div><article><p>But this</p></article></div>", "But this"),
+        ("<section class=comments><article><p>A comment, not the article</p></article></section>", ""),
+        ("<aside><article><p>A teaser in the margin</p></article></aside><main><p>Text</p></main>", "Text"),
     ]
     table = spark.createDataFrame([(k, "u", page) for k, (page, _) in enumerate(pages)], "page_id long, url string, html string")
     got = {r.page_id: r.text for r in html_text.extract_main_text(table).collect()}
     assert got == {k: text for k, (_, text) in enumerate(pages)}
 
 
+def test_words_and_links_decide_without_names():
+    """A made-up page whose elements say nothing about their parts."""
+    parts = ["The tide came in twice that day and took the old pier with it, plank after plank, until noon, when it turned."] * 3
+    page = "<div><a href=/>Home</a></div><div><a href=/m>Map</a></div>" + "".join(f"<div>{p}</div>" for p in parts) + "<div>Imprint</div>"
+    texts, features = html_text.text_blocks(page)
+    kept = html_text.Tree.grow(*html_text.labelled_blocks()).predict(features)
+    assert [t for t, keep in zip(texts, kept) if keep] == parts
+
+
+def test_stray_end_tags_take_no_time():
+    begun = time.perf_counter()
+    html_text.text_blocks("<div>" * 20_000 + "</section>" * 20_000 + "text")
+    assert time.perf_counter() - begun < 5
+
+
 def test_events_fold_into_final_messages(spark):
     # A made-up chat: a streamed answer, an edited question, and an answer written anew.
     log = [
