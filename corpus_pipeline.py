@@ -5,7 +5,9 @@
 Each stage takes ``(spark, docs, data_dir)``, where ``docs`` are the rows that the stage before it
 kept, and returns the rows that stay with all columns of ``documents``; the last returns packed
 pieces.  ``data_dir`` holds ``documents`` and the tables that stages consult.  Stages tell rows apart
-by their text, so a doc_id may be missing or repeated.
+by their text, so a doc_id may be missing or repeated.  A null text is like an empty one: one such row
+passes the exact deduplication, and no later stage drops it.  Ties between equal or similar texts go to
+the doc_id that the stage names.  Empty tables pass through, and texts of any length are read whole.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ import sys
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortkit.llm.decontamination import find_benchmark_items
+from cohortkit.llm.decontamination import LEAST_WORDS, find_benchmark_items
 from cohortkit.llm.exact_dedup import text_digest
 from cohortkit.llm.near_duplicates import near_duplicates
 from cohortkit.llm.packing import byte_tokenizer, pack
@@ -69,9 +71,11 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that contain a benchmark item."""
+    """Drop documents that contain a benchmark item, or a long passage of one.  Items of a few words
+    occur in any text and drop nothing."""
     docs = _keyed(docs)
     found = find_benchmark_items(_by_key(docs), read_table(spark, data_dir, "benchmark"))
+    found = found.where(F.col("matched_words") >= LEAST_WORDS)
     return docs.join(found.select(F.col("doc_id").alias(KEY)), KEY, "left_anti").drop(KEY)
 
 
