@@ -35,7 +35,8 @@ def _key(shingles: np.ndarray) -> np.uint64:
 
 
 def _described(docs: DataFrame, width: int) -> DataFrame:
-    """Per document: the size and key of its shingle set, and the set's group counts."""
+    """Per document (doc_id, text, row_key): the size and key of its shingle set, and the set's group
+    counts."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -48,14 +49,15 @@ def _described(docs: DataFrame, width: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
+                    batch.column(2),
                     pa.array(sizes, pa.int64()),
                     pa.array(np.array(keys, dtype=np.uint64).view(np.int64)),
                     pa.array(counts, pa.binary()),
                 ],
-                ["doc_id", "n_shingles", "set_key", "counts"],
+                ["doc_id", "row_key", "n_shingles", "set_key", "counts"],
             )
 
-    return docs.mapInArrow(describe, "doc_id long, n_shingles long, set_key long, counts binary")
+    return docs.mapInArrow(describe, "doc_id long, row_key long, n_shingles long, set_key long, counts binary")
 
 
 def signatures(shingles: np.ndarray, percent: int) -> Iterator[np.ndarray]:
@@ -151,9 +153,9 @@ def _candidates(members: DataFrame, described: DataFrame, percent: int) -> DataF
 
 
 def _sets_of(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    """(set_key, n, shingles), once for each set, of the texts of the ``wanted`` doc_ids and of a
+    """(set_key, n, shingles), once for each set, of the texts of the ``wanted`` row_keys and of a
     few others, which a presence table of fixed size cannot tell from them."""
-    cell = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_CELLS))
+    cell = F.pmod("row_key", F.lit(FILTER_CELLS))
     present = np.zeros(FILTER_CELLS, dtype=bool)
     present[wanted.select(cell.alias("cell")).distinct().toPandas()["cell"].to_numpy(dtype=np.int64)] = True
 
@@ -167,7 +169,7 @@ def _sets_of(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
                 ["set_key", "n", "shingles"],
             )
 
-    texts = docs.where("doc_id IS NOT NULL").select("text", cell.alias("cell"))
+    texts = docs.select("text", cell.alias("cell"))
     return texts.mapInArrow(hashed, "set_key long, n long, shingles binary").dropDuplicates(["set_key"])
 
 
@@ -202,17 +204,17 @@ def near_duplicates(
     Shingles and sets are held as 64-bit hashes.
 
     Null and empty texts have no shingles and link with nothing.  A text with fewer words than
-    ``width`` has its whole word sequence as one shingle.  Rows without a doc_id take part
-    through equal texts only and never name a group; a group of such rows has none.  Repeated
+    ``width`` has its whole word sequence as one shingle.  Rows without a doc_id link like others
+    but never name a group; a group of such rows has no name.  Repeated
     rows stay, further columns are ignored, and an empty table gives an empty result.
     """
     spark = docs.sparkSession
-    docs = docs.select("doc_id", "text")
+    docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
     work_dir = work_dir or job_dir(spark, "near_duplicates")
     rows = save_and_reload(_described(docs, width), f"{work_dir}/described")
-    firsts = rows.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
+    firsts = rows.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.min("row_key").alias("row_key"))
     members = _candidates(_neighbourhoods(docs, width, percent), rows, percent).checkpoint()
-    wanted = firsts.where("doc_id IS NOT NULL").join(members.select("set_key").distinct(), "set_key")
+    wanted = firsts.join(members.select("set_key").distinct(), "set_key")
     sets = save_and_reload(_sets_of(docs, wanted, width), f"{work_dir}/sets")
     roots = connected_components(_links(members, sets, percent, tile))
     joined = firsts.join(roots, firsts["set_key"] == roots["node"], "left").select(
