@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.llm.arrays import mix, shingle_sets, slices
+from cohortkit.llm.arrays import mix, shingle_sets, shingles, slices, words
 from cohortkit.llm.components import connected_components
 from cohortkit.llm.count_tree import COUNT, group_counts, spanning_links, with_partners
 from cohortkit.tables import read_table
@@ -20,18 +20,17 @@ FILTER_CELLS = 1 << 20
 TILE_SHINGLES = 2_000_000
 #: Sets of one task's share while only their group counts are compared.
 TILE_SETS = 8192
-#: Sizes of sets in one band grow by this factor.
-BAND = 1.6
-#: A signature has its band in the bits from here on.
-_BAND_SHIFT = 58
+#: Cells of the table that tells common shingles from rare ones.
+FREQUENCY_CELLS = 1 << 20
+#: A large neighbourhood's number of tiles is looked up in this many places.
+SPREAD = 64
 
+MEMBERS = "leader long, set_key long"
 
-MEMBERS = "leader long, band long, set_key long"
 
-
-def _key(shingles: np.ndarray) -> np.uint64:
+def _key(own: np.ndarray) -> np.uint64:
     """A 64-bit key of a whole set; 0 is the empty set's."""
-    return np.bitwise_xor.reduce(mix(shingles + np.uint64(len(shingles)))) if len(shingles) else np.uint64(0)
+    return np.bitwise_xor.reduce(mix(own + np.uint64(len(own)))) if len(own) else np.uint64(0)
 
 
 def _described(docs: DataFrame, width: int) -> DataFrame:
@@ -45,7 +44,7 @@ def _described(docs: DataFrame, width: int) -> DataFrame:
                 sets = list(shingle_sets(part, width))
                 sizes += map(len, sets)
                 keys += map(_key, sets)
-                counts += [group_counts(shingles).tobytes() for shingles in sets]
+                counts += [group_counts(own).tobytes() for own in sets]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
@@ -60,49 +59,55 @@ def _described(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(describe, "doc_id long, row_key long, n_shingles long, set_key long, counts binary")
 
 
-def signatures(shingles: np.ndarray, percent: int) -> Iterator[np.ndarray]:
-    """Keys of which any two sets of Jaccard similarity of at least ``percent`` share one.
+def shingle_frequencies(docs: DataFrame, width: int) -> np.ndarray:
+    """How many shingles of all texts fall in each of FREQUENCY_CELLS cells."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros(FREQUENCY_CELLS, dtype=np.int64)
+        for batch in batches:
+            for part in slices(batch.column(0)):  # the few shingles that run on into the next text do no harm
+                held += np.bincount(_cells(shingles(words(part)[0], width)), minlength=FREQUENCY_CELLS)
+        cells = np.flatnonzero(held)
+        yield pa.RecordBatch.from_arrays([pa.array(cells.astype(np.int32)), pa.array(held[cells])], ["cell", "n"])
+
+    sums = docs.select("text").mapInArrow(counted, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    frequencies = np.zeros(FREQUENCY_CELLS, dtype=np.float32)
+    frequencies[sums["cell"].to_numpy()] = sums["n"].to_numpy()
+    return frequencies
+
+
+def _cells(own: np.ndarray) -> np.ndarray:
+    return (own >> np.uint64(32) & np.uint64(FREQUENCY_CELLS - 1)).astype(np.int64)
+
+
+def signatures(own: np.ndarray, frequencies: np.ndarray, percent: int) -> np.ndarray:
+    """The rarest shingles of a set, one more than a set of Jaccard similarity of at least
+    ``percent`` may lack.
 
-    The shingles are hashed into more groups than the two sets can differ in, so at least one
-    group is the same in both; a key stands for the whole content of a group.  The number of groups
-    depends on the band of the smaller set's size, so a set has keys for each band that a smaller
-    partner may lie in.  Groups with hardly any shingle say little and are left out, unless a set
-    has so many of them that the common group could be one.
+    The rarest shingle that two such sets share is among these in both: neither set has more
+    shingles before it than the other may lack.  That holds for any fixed order of all shingles, so
+    frequencies need not be exact; they only keep passages that many texts quote from bringing
+    those texts together.
     """
-    n = len(shingles)
-    mixed = mix(shingles)
-    first, last = (int(np.log(size) / np.log(BAND) + 1e-9) for size in (-(-n * percent // 100), n))
-    for band in range(first, last + 1):
-        differing = int(BAND ** (band + 1)) * (100 - percent) // percent
-        groups = (differing + 1) * 5 // 4 + (differing > 0)
-        group = (shingles % np.uint64(groups)).astype(np.int64)
-        order = np.argsort(group, kind="stable")
-        held, starts = np.unique(group[order], return_index=True)
-        sizes = np.diff(np.append(starts, n))
-        told = sizes >= max(1, int(BAND**band / groups / 3))
-        if groups - told.sum() >= groups - differing:
-            told[:] = True
-            if len(held) < groups:  # an empty group may be the common one
-                yield np.array([band << _BAND_SHIFT], dtype=np.uint64)
-        content = np.add.reduceat(mixed[order], starts)[told]
-        content = mix(content + mix(held[told].astype(np.uint64)))
-        yield (content >> np.uint64(64 - _BAND_SHIFT)) | np.uint64(band << _BAND_SHIFT)
+    order = np.lexsort((own, frequencies[_cells(own)]))
+    return own[order[: len(own) * (100 - percent) // 100 + 1]]
 
 
 def _neighbourhoods(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """(leader, band, set_key): for every signature that different sets share, all of them under the
-    one with the smallest key.  Any two similar sets meet under a common leader and band."""
+    """(leader, set_key): for every signature that different sets share, all of them under the one
+    with the smallest key.  Any two similar sets meet under a common leader."""
+    frequencies = shingle_frequencies(docs, width)
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen = set()  # copies in a batch say nothing new
             for part in slices(batch.column(0)):
                 found, keys = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
-                for shingles in shingle_sets(part, width):
-                    key = _key(shingles)
-                    if len(shingles) and key not in seen:
+                for own in shingle_sets(part, width):
+                    key = _key(own)
+                    if len(own) and key not in seen:
                         seen.add(key)
-                        found.append(np.concatenate(list(signatures(shingles, percent))))
+                        found.append(signatures(own, frequencies, percent))
                         keys.append(np.full(len(found[-1]), key))
                 columns = [pa.array(np.concatenate(x).view(np.int64)) for x in (found, keys)]
                 yield pa.RecordBatch.from_arrays(columns, ["signature", "set_key"])
@@ -119,25 +124,27 @@ def _neighbourhoods(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 leaders[: np.append(np.flatnonzero(begins[1:]) + 1, len(key))[0]] = leader
             last, leader = signature[-1], leaders[-1]
             other = leaders != key
-            band = (signature[other].view(np.uint64) >> np.uint64(_BAND_SHIFT)).astype(np.int64)
-            found = np.unique(np.stack([leaders[other], band, key[other]], axis=1), axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(column) for column in found.T.copy()], ["leader", "band", "set_key"])
+            found = np.unique(np.stack([leaders[other], key[other]], axis=1), axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in found.T.copy()], ["leader", "set_key"])
 
     rows = docs.select("text").mapInArrow(signed, "signature long, set_key long")
     rows = rows.repartition("signature").sortWithinPartitions("signature", "set_key")
     led_sets = rows.mapInArrow(led, MEMBERS).distinct().checkpoint()
-    return led_sets.union(led_sets.select("leader", "band", "leader").distinct())
+    return led_sets.union(led_sets.select("leader", "leader").distinct())
 
 
 def _tiled(members: DataFrame, weight: Column, limit: int) -> DataFrame:
-    """Cut neighbourhoods (leader, band) of more than ``limit`` in weight into tiles, and deal
+    """Cut the neighbourhoods of leaders with more than ``limit`` in weight into tiles, and deal
     every pair of tiles (i, j) to a task of its own."""
-    tiles = members.groupBy("leader", "band").agg(F.ceil(F.sum(weight) / limit).cast("int").alias("tiles"))
-    own = F.pmod(F.xxhash64("set_key"), F.col("tiles")).cast("int")
-    rows = members.join(tiles, ["leader", "band"]).withColumn("own", own)
+    tiles = members.groupBy("leader").agg(F.ceil(F.sum(weight) / limit).cast("int").alias("tiles")).where("tiles > 1")
+    # Members of a large neighbourhood look its tiles up in many places, not all in one task.
+    tiles = tiles.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    hashed = F.xxhash64("set_key")
+    rows = members.withColumn("place", F.pmod(hashed, F.lit(SPREAD)).cast("int")).join(tiles, ["leader", "place"], "left")
+    rows = rows.withColumn("tiles", F.coalesce("tiles", F.lit(1)))
+    rows = rows.withColumn("own", F.pmod(F.xxhash64(hashed), F.col("tiles")).cast("int"))
     rows = rows.withColumn("other", F.explode(F.expr("sequence(0, tiles - 1)")))
-    i, j = F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")
-    return rows.select("leader", "band", "set_key", i, j)
+    return rows.select("leader", "set_key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
 
 
 def _candidates(members: DataFrame, described: DataFrame, percent: int) -> DataFrame:
@@ -145,11 +152,11 @@ def _candidates(members: DataFrame, described: DataFrame, percent: int) -> DataF
 
     def search(table: pa.Table) -> pa.Table:
         counts = [np.frombuffer(row, dtype=COUNT) for row in table["counts"].to_pylist()]
-        return table.select(["leader", "band", "set_key"]).filter(pa.array(with_partners(counts, percent)))
+        return table.select(["leader", "set_key"]).filter(pa.array(with_partners(counts, percent)))
 
     counts = described.select("set_key", "counts").dropDuplicates(["set_key"])
     rows = _tiled(members, F.lit(1), TILE_SETS).join(counts, "set_key")
-    return rows.groupBy("leader", "band", "i", "j").applyInArrow(search, MEMBERS).distinct()
+    return rows.groupBy("leader", "i", "j").applyInArrow(search, MEMBERS).distinct()
 
 
 def _sets_of(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
@@ -157,7 +164,7 @@ def _sets_of(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     few others, which a presence table of fixed size cannot tell from them."""
     cell = F.pmod("row_key", F.lit(FILTER_CELLS))
     present = np.zeros(FILTER_CELLS, dtype=bool)
-    present[wanted.select(cell.alias("cell")).distinct().toPandas()["cell"].to_numpy(dtype=np.int64)] = True
+    present[wanted.select(cell.alias("cell")).distinct().toArrow()["cell"].to_numpy()] = True
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -185,7 +192,7 @@ def _links(members: DataFrame, sets: DataFrame, percent: int, tile: int) -> Data
         a, b = np.array(links, dtype=np.int64).reshape(-1, 2).T
         return pa.table({"a": keys[a], "b": keys[b]})
 
-    return rows.groupBy("leader", "band", "i", "j").applyInArrow(compare, "a long, b long")
+    return rows.groupBy("leader", "i", "j").applyInArrow(compare, "a long, b long")
 
 
 def near_duplicates(
@@ -199,8 +206,8 @@ def near_duplicates(
     (doc_id long, text string): doc_id, n_shingles and component_id, the smallest doc_id of
     the group.
 
-    Similar sets have a group of shingles in common and meet in a neighbourhood.  There an R-tree
-    over group counts finds the candidates, and only those have their whole sets compared.
+    Similar sets have one of their rarest shingles in common and meet in a neighbourhood.  There an
+    R-tree over group counts finds the candidates, and only those have their whole sets compared.
     Shingles and sets are held as 64-bit hashes.
 
     Null and empty texts have no shingles and link with nothing.  A text with fewer words than

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortkit.llm import archive_audit, chat, decontamination, exact_dedup, html_text, language_id, quality, sharding
-from cohortkit.llm.near_duplicates import near_duplicates
+from cohortkit.llm.near_duplicates import _neighbourhoods, near_duplicates
 from cohortkit.llm.packing import byte_tokenizer, pack
 from cohortkit.workspace import job_dir
 
@@ -77,6 +77,15 @@ def test_copies_of_a_text_are_compared_once(spark):
     assert spark.read.parquet(f"{work_dir}/sets").count() == 2
 
 
+def test_a_shared_passage_brings_no_texts_together(spark):
+    draw = random.Random(5)
+    passage = " ".join(draw.choices(WORDS, k=100))
+    texts = [(k, passage + " " + " ".join(draw.choices(WORDS, k=60))) for k in range(300)]
+    rows = spark.createDataFrame([*texts, (300, texts[7][1] + " end")], "doc_id long, text string")
+    met = _neighbourhoods(rows, 5, 80).groupBy("leader").count().collect()
+    assert [r["count"] for r in met] == [2]
+
+
 def test_rows_without_an_id_link_others(spark):
     draw = random.Random(11)
     words = draw.choices(WORDS, k=200)
