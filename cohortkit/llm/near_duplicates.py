@@ -21,7 +21,7 @@ TILE_SHINGLES = 2_000_000
 #: Sets of one task's share while only their group counts are compared.
 TILE_SETS = 8192
 #: Cells of the table that tells common shingles from rare ones.
-FREQUENCY_CELLS = 1 << 20
+FREQUENCY_CELLS = 1 << 18
 #: A large neighbourhood's number of tiles is looked up in this many places.
 SPREAD = 64
 
@@ -195,6 +195,20 @@ def _links(members: DataFrame, sets: DataFrame, percent: int, tile: int) -> Data
     return rows.groupBy("leader", "i", "j").applyInArrow(compare, "a long, b long")
 
 
+def _roots(members: DataFrame, sets: DataFrame, percent: int, tile: int) -> DataFrame:
+    """(node, root): the smallest set_key that links connect each linked set with.
+
+    A set first goes to one neighbourhood only.  That connects most groups, and the neighbourhoods
+    whose members are then all connected need no look; the others are compared whole.
+    """
+    once = members.groupBy("set_key").agg(F.min("leader").alias("leader"))
+    roots = connected_components(_links(once, sets, percent, tile))
+    placed = members.join(roots, members["set_key"] == roots["node"], "left").withColumn("root", F.coalesce("root", "set_key"))
+    unsettled = placed.groupBy("leader").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a <> b")
+    rest = members.join(unsettled.select("leader"), "leader", "left_semi").checkpoint()
+    return connected_components(_links(rest, sets, percent, tile).union(roots))
+
+
 def near_duplicates(
     docs: DataFrame, width: int = 5, percent: int = 80, tile: int = TILE_SHINGLES, work_dir: str | None = None
 ) -> DataFrame:
@@ -223,7 +237,7 @@ def near_duplicates(
     members = _candidates(_neighbourhoods(docs, width, percent), rows, percent).checkpoint()
     wanted = firsts.join(members.select("set_key").distinct(), "set_key")
     sets = save_and_reload(_sets_of(docs, wanted, width), f"{work_dir}/sets")
-    roots = connected_components(_links(members, sets, percent, tile))
+    roots = _roots(members, sets, percent, tile)
     joined = firsts.join(roots, firsts["set_key"] == roots["node"], "left").select(
         "set_key", "doc_id", F.coalesce("root", "set_key").alias("root")
     )
