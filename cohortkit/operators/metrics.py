@@ -84,6 +84,31 @@ def roc_auc(scored: DataFrame, score: str = "score", label: str = "label") -> Da
     )
 
 
+def roc_auc_by_group(scored: DataFrame, group: str, score: str = "score", label: str = "label") -> DataFrame:
+    """Per value of ``group``: the ROC area (as ``roc_auc``), n_test and n_positive.
+
+    One running sum passes through all groups in turn; what the groups before it add to a group's
+    sums is taken off afterwards, so no group has to fit one task."""
+    y = F.col(label)
+    points = scored.groupBy(group, F.col(score).alias("threshold")).agg(
+        F.sum((y == 1).cast("double")).alias("pos"), F.sum((y == 0).cast("double")).alias("neg")
+    )
+    points = with_running_sums(points, [group, F.col("threshold").desc()], ["pos"])
+    sums = points.groupBy(group).agg(
+        F.sum(F.col("neg") * (F.col("cum_pos") - F.col("pos") / 2)).alias("_a"),
+        F.min(F.col("cum_pos") - F.col("pos")).alias("_before"),
+        F.sum("pos").alias("_p"),
+        F.sum("neg").alias("_n"),
+    )
+    area = (F.col("_a") - F.col("_before") * F.col("_n")) / (F.col("_p") * F.col("_n"))
+    return sums.select(
+        group,
+        F.when((F.col("_p") > 0) & (F.col("_n") > 0), area).alias("auc"),
+        (F.col("_p") + F.col("_n")).cast("long").alias("n_test"),
+        F.col("_p").cast("long").alias("n_positive"),
+    )
+
+
 def roc_summary(scored: DataFrame, score: str = "score", label: str = "label", cut: float = 0.5) -> DataFrame:
     """One row: ROC area (as ``roc_auc``), n_test, n_positive, and the accuracy of
     predicting 1 when the score is strictly above ``cut``, all from one pass over the

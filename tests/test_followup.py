@@ -7,7 +7,9 @@ import os
 
 import pytest
 
+from cohortkit.operators.followup import backtest_years
 from cohortkit.operators.grouped_split import recording_groups
+from cohortkit.operators.metrics import roc_auc, roc_auc_by_group
 from cohortkit.plans import followup as PU
 from cohortkit.plans import reports as PR
 from cohortkit.plans import signals as PG
@@ -74,3 +76,38 @@ def test_recordings_are_linked_through_chains(spark):
     table = spark.createDataFrame(rows, "recording_id long, subject_id long")
     got = dict(tuple(r) for r in recording_groups(table).collect())
     assert got == {9: 3, 8: 3, 7: 3, 3: 3, 5: 5, 6: 6, 4: 4}
+
+
+def test_models_use_only_labels_known_when_the_year_began():
+    months = [(dt.date(2014, 11, 30), 0), (dt.date(2014, 12, 31), 1), (dt.date(2015, 12, 1), 0), (dt.date(2016, 1, 31), 0)]
+    # On 2 December and later, death within 30 days may still follow in the new year.
+    assert backtest_years(months) == {2016: dt.date(2015, 12, 2)}
+    assert backtest_years([]) == {}
+
+
+def test_backtest_scores_each_sample_without_later_knowledge(spark, tmp_path):
+    path, cut = os.path.join(data_root(), "sf0.001"), dt.date(2015, 6, 30)
+    full = {(r.patient_id, r.sample_date): r for r in PU.yearly_mortality_backtest(spark, path, str(tmp_path / "full")).collect()}
+    samples = PU.monthly_mortality_samples(spark, path).select("patient_id", "sample_date", "label").distinct().collect()
+    first = min(day.year for _, day in full)
+    assert {k: r.label for k, r in full.items()} == {(r[0], r[1]): r[2] for r in samples if r[1].year >= first}
+    assert all(0 <= r.probability <= 1 for r in full.values())
+    areas = spark.read.parquet(str(tmp_path / "full" / "roc_areas")).collect()
+    assert {r.year for r in areas} == {day.year for _, day in full}
+    assert {int(name) for name in os.listdir(tmp_path / "full" / "models")} == {r.year for r in areas}
+
+    for table, day in (("clinical_events", "event_date"), ("mortality_outcomes", "outcome_date")):
+        rows = spark.read.parquet(f"{path}/{table}.parquet")
+        rows.where(rows[day] <= cut).write.parquet(str(tmp_path / "early" / f"{table}.parquet"))
+    early = PU.yearly_mortality_backtest(spark, str(tmp_path / "early"), str(tmp_path / "cut")).collect()
+    assert len(early) == sum(day <= cut for _, day in full)
+    assert max(abs(r.probability - full[r.patient_id, r.sample_date].probability) for r in early) < 0.001
+
+
+def test_roc_areas_by_group_equal_single_ones(spark):
+    rows = [(g, (i * 7 % 11) / 4, int(i * g % 3 == 0)) for g in (1, 2, 3) for i in range(1, 30)] + [(4, 0.5, 1)]
+    scored = spark.createDataFrame(rows, "g int, score double, label int").repartition(5)
+    got = {r.g: (r.auc, r.n_test) for r in roc_auc_by_group(scored, "g").collect()}
+    for g in (1, 2, 4):
+        want = roc_auc(scored.where(f"g = {g}")).first().auc
+        assert got[g][0] == (want if want is None else pytest.approx(want)) and got[g][1] == sum(r[0] == g for r in rows)
