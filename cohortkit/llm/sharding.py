@@ -8,17 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortkit.operators.ordering import with_running_sums
 from cohortkit.tables import read_table
 from cohortkit.workspace import job_dir
 
 #: Text bytes of one bucket, which one task shuffles in memory.
 BUCKET_BYTES = 16 << 20
-#: Hash cells that buckets are made of: an upper limit for the number of buckets.
-CELLS = 1 << 16
 
 
 def shuffle_into_shards(
-    docs: DataFrame, shards: int, out_dir: str, seed: int = 0, bucket_bytes: int = BUCKET_BYTES, cells: int = CELLS
+    docs: DataFrame, shards: int, out_dir: str, seed: int = 0, bucket_bytes: int = BUCKET_BYTES
 ) -> DataFrame:
     """Write all rows of ``docs`` (doc_id long, text string) in random order as ``shards`` shards
     whose row counts differ by one at most, and return them as read back: doc_id, text, slot (the
@@ -33,31 +32,28 @@ def shuffle_into_shards(
     ignored, and an empty table gives no rows.
     """
     rows = docs.select("doc_id", "text")
-    cell = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(cells))
-    rows = rows.withColumn("cell", cell)
     size = F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)
-    held = rows.groupBy("cell").agg(F.count("*").alias("n"), size.alias("size")).toPandas()  # at most one row per cell
-    buckets = min(cells, max(1, -(-int(held["size"].sum()) // bucket_bytes)))
-    begins = np.zeros(buckets + 1, dtype=np.int64)
-    np.add.at(begins, held["cell"].to_numpy(dtype=np.int64) * buckets // cells + 1, held["n"].to_numpy(dtype=np.int64))
-    begins = np.cumsum(begins)
-    cuts = -(-begins[-1] * np.arange(shards + 1) // shards)
+    held, total = rows.agg(F.count("*"), size).first()
+    buckets = max(1, -(-(total or 0) // bucket_bytes))
+    cuts = -(-held * np.arange(shards + 1) // shards)
+    rows = rows.withColumn("bucket", F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(buckets)))
+    begins = with_running_sums(rows.groupBy("bucket").agg(F.count("*").alias("n")), ["bucket"], ["n"])
+    begins = begins.select("bucket", (F.col("cum_n") - F.col("n")).cast("long").alias("begin"))
 
     def shuffled(bucket: pa.Table) -> pa.Table:
-        number = bucket["bucket"][0].as_py()
+        number, begin = bucket["bucket"][0].as_py(), bucket["begin"][0].as_py()
         # Rows reach a bucket in any order; a fixed one makes the shuffle repeatable.
         bucket = bucket.select(["doc_id", "text"]).sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        place = begins[number] + np.arange(len(bucket))
+        place = begin + np.arange(len(bucket))
         shard = np.searchsorted(cuts, place, side="right") - 1
         bucket = bucket.take(pa.array(np.random.default_rng([seed, number]).permutation(len(bucket))))
         bucket = bucket.append_column("slot", pa.array(place - cuts[shard]))
         return bucket.append_column("shard", pa.array(shard.astype(np.int32)))
 
     schema = T.StructType(
-        [*rows.drop("cell").schema.fields, T.StructField("slot", T.LongType()), T.StructField("shard", T.IntegerType())]
+        [*rows.drop("bucket").schema.fields, T.StructField("slot", T.LongType()), T.StructField("shard", T.IntegerType())]
     )
-    rows = rows.select("doc_id", "text", F.expr(f"cell * {buckets} div {cells}").alias("bucket"))
-    written = rows.groupBy("bucket").applyInArrow(shuffled, schema).sortWithinPartitions("shard", "slot")
+    written = rows.join(begins, "bucket").groupBy("bucket").applyInArrow(shuffled, schema).sortWithinPartitions("shard", "slot")
     written.write.mode("overwrite").partitionBy("shard").option("compression", "zstd").parquet(out_dir)
     return docs.sparkSession.read.schema(schema).parquet(out_dir)
 
