@@ -35,7 +35,7 @@ def warc_records(pages: DataFrame, archive_bytes: int = ARCHIVE_BYTES) -> DataFr
         F.lit("\r\n\r\n"),
     )
     rows = pages.select(
-        F.pmod(F.xxhash64("page_id", "url"), F.lit(archives)).cast("int").alias("archive"),
+        F.pmod(F.xxhash64("page_id", "url", "html"), F.lit(archives)).cast("int").alias("archive"),
         "page_id",
         F.concat(head, http, F.lit("\r\n\r\n")).alias("record"),
     )

@@ -309,3 +309,9 @@ def test_empty_tables_give_empty_results(spark, empty):
         chat.formatted_conversations(empty.select(F.col("doc_id").alias("conv_id"), F.lit(1).alias("turn"), F.lit("user").alias("role"), "text")),
     ):
         assert result.count() == 0
+
+
+def test_pages_without_id_and_url_are_spread_over_archives(spark):
+    pages = spark.createDataFrame([(None, None, f"<p>{k}</p>" * 50) for k in range(200)], "page_id long, url string, html string")
+    sizes = archive_audit.warc_records(pages, 10_000).groupBy("archive").count().collect()
+    assert len(sizes) > 5 and max(r["count"] for r in sizes) < 60
