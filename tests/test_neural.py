@@ -252,3 +252,30 @@ def test_recurrent_training_job(spark, tmp_path):
     segments = spark.read.parquet(f"{path}/eeg_segments.parquet").where("split = 'test'").select("segment_id").distinct()
     assert len(rows) == segments.count() and all(0 <= r.prediction <= 4 for r in rows)
     N.check_signal_params(N.load_params(spark.read.parquet(f"{out}/best_model")), "lstm", 178, 5)
+
+
+def test_recurrent_copies_train_side_by_side():
+    rng = np.random.default_rng(4)
+    nets = [ST.init_lstm(178, 5, seed) for seed in (1, 2)]
+    x, y = rng.normal(size=(2, 6, 178)), rng.integers(0, 5, size=(2, 6))
+    logits, together = ST.lstm_gradients(x, y, {k: np.stack([p[k] for p in nets]) for k in nets[0]}, KeepAll())
+    for i, p in enumerate(nets):
+        alone_logits, alone = ST.lstm_gradients(x[i], y[i], p, KeepAll())
+        assert logits[i] == pytest.approx(alone_logits)
+        for name in p:
+            assert together[name][i] == pytest.approx(alone[name], abs=1e-12)
+
+
+def test_more_training_segments_use_more_shards(spark, tmp_path, monkeypatch):
+    seen = {}
+
+    def one_epoch(train, inputs, params, *args, **kwargs):
+        seen.update({r.shard: r["count"] for r in train.groupBy("shard").count().collect()}, parts=train.rdd.getNumPartitions())
+        yield 1, params, 1.0, 20.0, 1
+
+    monkeypatch.setattr(PG, "SHARD_ROWS", 10)
+    monkeypatch.setattr(N, "train_signal_epochs", one_epoch)
+    data, _, _ = PG.train_seizure_network(spark, os.path.join(data_root(), "sf0.01"), str(tmp_path), epochs=1)
+    rows = data.where("split = 'train'").count()
+    assert seen.pop("parts") == min(len(seen), spark.sparkContext.defaultParallelism)
+    assert sum(seen.values()) == rows and sorted(seen.values(), reverse=True)[:-1] == [10] * ((rows - 1) // 10)
