@@ -118,3 +118,23 @@ def test_random_splits_and_their_mean(spark):
     report = {r.scheme: r for r in PR.cross_validation_report(spark, path).collect()}
     assert {name: r.n_rounds for name, r in report.items()} == {"kfold": 5, "shuffle": 5}
     assert report["shuffle"].mean_accuracy == pytest.approx(sum(r.accuracy for r in rounds) / 5)
+
+
+def _cv_rows(spark):
+    rows = [(i, i % 2, [(0, float(i % 2)), (1, 1.0)]) for i in range(20)]
+    return spark.createDataFrame(rows, "patient_id long, label int, features array<struct<feature_id int, feature_value double>>")
+
+
+@pytest.mark.parametrize("scheme", ["kfold", "shuffle"])
+def test_cross_validation_rounds_only_filter_stored_samples(spark, tmp_path, monkeypatch, scheme):
+    fit, plans = PR.ML.fit_logistic_regression, []
+
+    def seen(train):
+        plans.append(train._jdf.queryExecution().optimizedPlan().toString())
+        return fit(train)
+
+    monkeypatch.setattr(PR.ML, "fit_logistic_regression", seen)
+    samples = PR.ML.to_vectors(_cv_rows(spark), 2, str(tmp_path / "vectors"))
+    rows = (PR._kfold_rounds if scheme == "kfold" else PR._shuffle_rounds)(samples, 5).collect()
+    assert [r.n_test for r in rows] == [4] * 5 and all(r.accuracy == 1.0 for r in rows)
+    assert len(plans) == 5 and not any("Join" in plan for plan in plans)
