@@ -12,7 +12,7 @@ def register_tables(spark: SparkSession, events: DataFrame, outcomes: DataFrame)
     temporary views; registering again replaces them.  The cohorts use EXISTS and
     NOT EXISTS, so a null outcome id never empties the alive view."""
     for name in TABLE_NAMES:
-        spark.sql(f"DROP VIEW IF EXISTS {name}")
+        spark.catalog.dropTempView(name)  # a stored table of that name keeps its rows and is hidden
     events.createOrReplaceTempView("events")
     outcomes.createOrReplaceTempView("mortality")
     spark.sql(
