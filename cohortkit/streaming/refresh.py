@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from cohortkit.operators import cohorts as C
 from cohortkit.operators import features as FT
 from cohortkit.operators import sequences as Q
+from cohortkit.operators.partitions import spread
 from cohortkit.streaming.common import (
     COMPACT_EVERY,
     KeyedLog,
@@ -143,10 +144,9 @@ def refresh_family_features(
         )
         daily = _history(spark, f"{out_dir}/daily", DAILY_SCHEMA, touched, "patient_id")
         outcomes = _history(spark, f"{out_dir}/outcomes", OUTCOME_SCHEMA, touched, "patient_id")
-        before = F.datediff("index_date", "event_date")
-        windowed = daily.join(C.index_dates(daily, outcomes), "patient_id").where(
-            before.between(0, FT.OBSERVATION_WINDOW_DAYS)
-        )
+        n_stored = spark.read.schema(DAILY_SCHEMA).parquet(f"{out_dir}/daily").count()
+        windowed = FT.in_window(daily, C.index_dates(daily, outcomes).checkpoint())
+        windowed = spread(windowed, n_stored, "patient_id", "event_id")
         encoded = FT.encode_features(FT.aggregate_by_family(windowed), fmap)
         per_patient = C.with_label(
             encoded.groupBy("patient_id").agg(
