@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from cohortkit.operators import features, partitions
+from cohortkit.operators import features, models, partitions
 
 
 @pytest.mark.parametrize("sums", ["windowed_days", "daily_sums"])
@@ -18,3 +19,17 @@ def test_more_events_mean_more_tasks(spark, monkeypatch, sums):
     daily = features.windowed_days(events, outcomes) if sums == "windowed_days" else features.daily_sums(events)
     tasks = [r["count"] for r in daily.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(tasks) == 20_000 and len(tasks) > 90 and max(tasks) < 400
+
+
+def test_wide_rows_of_a_tree_are_dealt_to_more_tasks(spark, monkeypatch):
+    class Tree:
+        def __init__(self, **_):
+            pass
+
+        def fit(self, train):
+            return train.rdd.getNumPartitions()
+
+    monkeypatch.setattr(models, "DecisionTreeClassifier", Tree)
+    monkeypatch.setattr(models, "TREE_CELLS_PER_TASK", 1000)
+    train = spark.createDataFrame([(i % 2, Vectors.sparse(500, {i: 1.0})) for i in range(400)], ["label", "vec"])
+    assert models.fit_decision_tree(train) == 200
