@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from cohortkit.operators import features, models, partitions
+from cohortkit.operators import features, followup, models, partitions
 
 
 @pytest.mark.parametrize("sums", ["windowed_days", "daily_sums"])
@@ -33,3 +35,17 @@ def test_wide_rows_of_a_tree_are_dealt_to_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(models, "TREE_CELLS_PER_TASK", 1000)
     train = spark.createDataFrame([(i % 2, Vectors.sparse(500, {i: 1.0})) for i in range(400)], ["label", "vec"])
     assert models.fit_decision_tree(train) == 200
+
+
+def test_features_of_monthly_samples_take_one_shuffle(spark, tmp_path):
+    rows = [(p, dt.date(2015, 1 + m, 28), f"LAB{c}", 0, 1) for p in range(5) for m in range(3) for c in range(4)]
+    table = spark.createDataFrame(rows, "patient_id long, sample_date date, event_id string, label int, n_events long")
+    table.write.parquet(str(tmp_path / "samples"))
+    samples = spark.read.parquet(str(tmp_path / "samples"))
+    followup.sample_codes(samples).write.parquet(str(tmp_path / "codes"))
+    got = followup.sample_features(samples, spark.read.parquet(str(tmp_path / "codes")))
+    assert sorted(len(r.features) for r in got.collect()) == [4] * 15
+    plan = got._jdf.queryExecution().optimizedPlan().toString() + got._jdf.queryExecution().sparkPlan().toString()
+    assert "BroadcastHashJoin" in plan
+    final = got._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert final.count("Exchange rangepartitioning") == 1 and "Exchange hashpartitioning" not in final
