@@ -50,6 +50,7 @@ def event_tables(spark, tmp_path_factory):
         feature_plans.encode_features,
         reports.patient_mortality_prediction,
         feature_plans.feature_statistics,
+        feature_plans.kfold_assign,
     ],
 )
 def test_more_events_mean_more_tasks_in_a_query(spark, monkeypatch, event_tables, query):
