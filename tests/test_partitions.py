@@ -53,6 +53,7 @@ def event_tables(spark, tmp_path_factory):
         feature_plans.kfold_assign,
         feature_plans.write_svmlight,
         feature_plans.features_by_family,
+        feature_plans.shuffle_splits,
     ],
 )
 def test_more_events_mean_more_tasks_in_a_query(spark, monkeypatch, event_tables, query):
